@@ -22,7 +22,8 @@ WHITE_SPACE_CLASS = r"\s\x{1c}-\x{1f}"
 WORD_CLASS = r"\p{L}\p{N}_"
 
 # A token is a maximal run of word characters or one other non-space character.
-TOKEN_PATTERN = rf"(?U)[{WORD_CLASS}]+|[^{WORD_CLASS}{WHITE_SPACE_CLASS}]"
+TOKEN_BODY = rf"[{WORD_CLASS}]+|[^{WORD_CLASS}{WHITE_SPACE_CLASS}]"
+TOKEN_PATTERN = rf"(?U){TOKEN_BODY}"
 
 # Terms for frequency tables: maximal runs of two or more word characters.
 TERM_PATTERN = rf"(?U)[{WORD_CLASS}]{{2,}}"

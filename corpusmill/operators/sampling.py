@@ -32,12 +32,13 @@ def seeded_fraction(seed: int | Column, *cols: str | Column) -> Column:
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating nulls as equal; the right side's key columns are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
-        term = left[k].eqNullSafe(right[k])
+        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = term if cond is None else cond & term
-    joined = left.join(right, cond, how)
-    return joined.select(*[left[c] for c in left.columns], *[right[c] for c in right.columns if c not in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def pick_quota(df: DataFrame, group_cols: list[str], quota_col: str, seed: int | Column,
