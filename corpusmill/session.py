@@ -19,8 +19,12 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "corpusmill",
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with UTC time, AQE and Arrow enabled."""
+                  extra: dict | None = None, driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with UTC time, AQE and Arrow enabled.
+
+    In local mode all executors live in the driver JVM, so ``driver_memory`` is
+    the memory of the whole application.
+    """
     if master.startswith("local"):
         # Local Python workers import this package the same way the driver does.
         root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -30,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
