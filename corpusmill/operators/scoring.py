@@ -120,3 +120,11 @@ def validate_requests(df: DataFrame, body_col: str = "body", languages: list[str
         F.when(valid, language).alias("language"),
         F.when(valid, texts).alias("texts"),
     )
+
+
+def request_language(body: Column) -> Column:
+    """``translatorLanguageCode`` as given when the body is a JSON object holding it as a string."""
+    v = F.try_parse_json(body)
+    is_object = v.isNotNull() & _type_of(v).startswith("OBJECT")
+    sub = F.try_variant_get(v, "$.translatorLanguageCode", "variant")
+    return F.when(is_object & (_type_of(sub) == "STRING"), F.try_variant_get(v, "$.translatorLanguageCode", "string"))
