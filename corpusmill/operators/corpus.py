@@ -19,35 +19,59 @@ smaller label; a span that loses blocks nothing.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from corpusmill.functions.text import TOKEN_BODY, WHITE_SPACE_CLASS, tokens
+from corpusmill.functions.text import tokens
+from corpusmill.session import checkpoint_root
 
-SENTENCE_END = [".", "!", "?"]
-_TOKEN_WITH_GAP = rf"(?U)([{WHITE_SPACE_CLASS}]*)({TOKEN_BODY})"
+SENTENCE_END = (".", "!", "?")
 SPAN_TYPE = "struct<start:int,end:int,label:string>"
 TEXT_SPAN_TYPE = "struct<start:int,end:int,label:string,text:string>"
 
 
-def token_offsets(text: str | Column) -> Column:
-    """Array of ``struct(token, start, end, sentence)`` for a text, in order."""
-    text = F.col(text) if isinstance(text, str) else text
-    gaps = F.regexp_extract_all(text, F.lit(_TOKEN_WITH_GAP), 1)
-    toks = F.regexp_extract_all(text, F.lit(_TOKEN_WITH_GAP), 2)
-    zipped = F.arrays_zip(gaps.alias("g"), toks.alias("t"))
-    init = F.struct(F.lit(0).alias("pos"), F.lit(0).alias("sent"),
-                    F.array().cast("array<struct<token:string,start:int,end:int,sentence:int>>").alias("out"))
+# Token pattern for Python's ``re``: ``\w`` is a Unicode letter, number or
+# underscore and ``\s`` covers Unicode white space and U+001C to U+001F, the same
+# classes as ``TOKEN_PATTERN`` on the JVM side.
+_TOKEN_RE = re.compile(r"\w+|[^\w\s]")
+OFFSET_TYPE = ArrayType(StructType([
+    StructField("token", StringType()), StructField("start", IntegerType()),
+    StructField("end", IntegerType()), StructField("sentence", IntegerType()),
+]))
+
+
+def offsets_of(text: str | None) -> list[dict] | None:
+    """Tokens of ``text`` with character offsets and sentence numbers (a new sentence
+    starts after a ``.``, ``!`` or ``?`` token)."""
+    if text is None:
+        return None
+    out = []
+    sentence = 0
+    for m in _TOKEN_RE.finditer(text):
+        tok = m.group()
+        out.append({"token": tok, "start": m.start(), "end": m.end(), "sentence": sentence})
+        if tok in SENTENCE_END:
+            sentence += 1
+    return out
+
 
-    def step(acc, x):
-        start = acc["pos"] + F.length(x["g"])
-        end = start + F.length(x["t"])
-        item = F.struct(x["t"].alias("token"), start.alias("start"), end.alias("end"), acc["sent"].alias("sentence"))
-        return F.struct(end.alias("pos"),
-                        (acc["sent"] + F.when(x["t"].isin(SENTENCE_END), 1).otherwise(0)).alias("sent"),
-                        F.concat(acc["out"], F.array(item)).alias("out"))
+@pandas_udf(OFFSET_TYPE)
+def _offsets_batch(texts: pd.Series) -> pd.Series:
+    return pd.Series([offsets_of(t) if isinstance(t, str) else None for t in texts])
 
-    return F.aggregate(zipped, init, step, lambda acc: acc["out"])
+
+def token_offsets(text: str | Column) -> Column:
+    """Array of ``struct(token, start, end, sentence)`` for a text, in order.
+
+    Spark has no regular-expression function that reports match positions, so
+    offsets come from one linear pass of Python's ``re`` per text, Arrow-batched.
+    """
+    return _offsets_batch(F.col(text) if isinstance(text, str) else text)
 
 
 def token_table(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -75,26 +99,29 @@ def phrase_tokens(phrase: Column) -> Column:
     return tokens(F.lower(phrase))
 
 
-def match_own_phrases(text: Column, phrases: Column) -> Column:
-    """Spans where each row's own phrases occur in its text, on token boundaries, ignoring case.
+def match_own_phrases(offsets: Column, phrases: Column) -> Column:
+    """Spans where each row's own phrases occur, on token boundaries, ignoring case.
 
-    ``phrases`` is an array of ``struct(label, phrase)``.  Returns resolved spans
-    ``struct(start, end, label)`` sorted by start.
+    ``offsets`` is a column already holding the row's token offsets (compute it
+    once with ``token_offsets`` in its own column; the expression below refers to
+    it many times).  ``phrases`` is an array of ``struct(label, phrase)``.
+    Returns resolved spans ``struct(start, end, label)`` sorted by start.
     """
-    offs = token_offsets(text)
-    lowered = F.transform(offs, lambda t: F.lower(t["token"]))
-    n = F.size(offs)
+    lowered = F.transform(offsets, lambda t: F.lower(t["token"]))
+    n = F.size(offsets)
     prepared = F.filter(F.transform(phrases, lambda p: F.struct(p["label"].alias("label"),
                                                                 phrase_tokens(p["phrase"]).alias("pt"))),
                         lambda p: F.size(p["pt"]) > 0)
 
     def matches(p):
         k = F.size(p["pt"])
+        first = p["pt"][0]
         positions = F.when(n >= k, F.sequence(F.lit(1), n - k + 1)).otherwise(F.array().cast("array<int>"))
-        hits = F.filter(positions, lambda i: F.slice(lowered, i, k) == p["pt"])
+        hits = F.filter(positions, lambda i: (F.element_at(lowered, i) == first)
+                        & (F.slice(lowered, i, k) == p["pt"]))
         return F.transform(hits, lambda i: F.struct(
-            F.element_at(offs, i)["start"].alias("start"),
-            F.element_at(offs, i + k - 1)["end"].alias("end"),
+            F.element_at(offsets, i)["start"].alias("start"),
+            F.element_at(offsets, i + k - 1)["end"].alias("end"),
             p["label"].alias("label")))
 
     candidates = F.flatten(F.transform(prepared, matches))
@@ -116,6 +143,9 @@ def match_phrase_table(docs: DataFrame, id_col: str, text_col: str, phrases: Dat
     """
     toks = token_table(docs, id_col, text_col).select(
         F.col(id_col).alias("_doc"), "position", F.lower("token").alias("tl"), "start", "end")
+    # The token table feeds both the head join and the verification join.
+    checkpoint_root(docs.sparkSession)
+    toks = toks.checkpoint()
     ph = (phrases.select("label", phrase_tokens(F.col("phrase")).alias("pt"))
           .filter(F.size("pt") > 0).distinct()
           .select("label", "pt", F.size("pt").alias("k"), F.col("pt")[0].alias("first")))

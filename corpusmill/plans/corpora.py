@@ -13,6 +13,7 @@ from corpusmill.operators.corpus import (
     encode_categories,
     match_own_phrases,
     match_phrase_table,
+    token_offsets,
     token_table,
     with_span_text,
 )
@@ -73,9 +74,10 @@ def entity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "entity_truth")
     phrases = F.concat(*[entity_phrases(c, lab) for c, lab in ENTITY_TYPES.items()])
     stratum = sum(F.when(F.size(entity_phrases(c, lab)) > 0, 1).otherwise(0) for c, lab in ENTITY_TYPES.items())
-    return df.select("pvid", "market", "text", "allergen", "ingredient",
-                     with_span_text(match_own_phrases(F.col("text"), phrases), F.col("text")).alias("ents"),
-                     stratum.cast("int").alias("stratum"))
+    staged = df.withColumn("_offsets", token_offsets("text"))
+    return staged.select("pvid", "market", "text", "allergen", "ingredient",
+                         with_span_text(match_own_phrases(F.col("_offsets"), phrases), F.col("text")).alias("ents"),
+                         stratum.cast("int").alias("stratum"))
 
 
 def build_entity_corpus(spark: SparkSession, data_dir: str, dev_ratio: float = 0.3, seed: int = 42) -> DataFrame:
