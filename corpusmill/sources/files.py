@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# JSON keeps timestamps to the microsecond, as Spark stores them.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_jsonl(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
     """Read every JSON-lines shard matching ``pattern`` with a declared schema."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(pattern)
+    return (spark.read.schema(schema).option("mode", "PERMISSIVE")
+            .option("timestampFormat", JSON_TIMESTAMP).json(pattern))
 
 
 def read_json_documents(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
@@ -38,7 +42,7 @@ def read_raw_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write one JSON object per line; null fields are kept as explicit nulls."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false")
+    writer = df.write.mode("overwrite").option("ignoreNullFields", "false").option("timestampFormat", JSON_TIMESTAMP)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
