@@ -83,8 +83,8 @@ def overlap_distribution(spark: SparkSession, data_dir: str, run_id: int | None
         "entity_type", "bin", F.col("rows").cast("long"), (F.col("rows") / F.col("_total")).alias("share"))
 
 
-def set_mismatches(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
-    """Rows whose ground-truth and found phrases differ as sets, with what is missing and extra."""
+def mismatched_rows(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Evaluation rows whose phrase sets differ, with missing, extra, gt and found."""
     ev = entity_evaluation(spark, data_dir, run_id)
     differ = F.array_sort(F.array_distinct("gt")) != F.array_sort(F.array_distinct("found"))
     return ev.filter(differ).select(
@@ -94,6 +94,11 @@ def set_mismatches(spark: SparkSession, data_dir: str, run_id: int | None = None
         "gt", "found")
 
 
+def set_mismatches(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Rows whose ground-truth and found phrases differ as sets, with what is missing and extra."""
+    return mismatched_rows(spark, data_dir, run_id).select("pvid", "entity_type", "missing", "extra")
+
+
 def overlap_by_market(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Mean overlap per market and entity type, lowest first."""
     ev = entity_evaluation(spark, data_dir, run_id).filter(F.col("overlap").isNotNull())
@@ -103,7 +108,7 @@ def overlap_by_market(spark: SparkSession, data_dir: str, run_id: int | None = N
 
 def string_similarity(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Similarity ratio of the joined ground-truth and found phrases of each mismatched row."""
-    mism = set_mismatches(spark, data_dir, run_id)
+    mism = mismatched_rows(spark, data_dir, run_id)
     a = F.array_join("gt", ", ")
     b = F.array_join("found", ", ")
     return mism.select("pvid", "entity_type", E.similarity_ratio_udf(a, b).alias("ratio"))
