@@ -65,13 +65,17 @@ def _offsets_batch(texts: pd.Series) -> pd.Series:
     return pd.Series([offsets_of(t) if isinstance(t, str) else None for t in texts])
 
 
+# Evaluated once where it is written (see ``corpusmill.functions.unicode``).
+_offsets_once = _offsets_batch.asNondeterministic()
+
+
 def token_offsets(text: str | Column) -> Column:
     """Array of ``struct(token, start, end, sentence)`` for a text, in order.
 
     Spark has no regular-expression function that reports match positions, so
     offsets come from one linear pass of Python's ``re`` per text, Arrow-batched.
     """
-    return _offsets_batch(F.col(text) if isinstance(text, str) else text)
+    return _offsets_once(F.col(text) if isinstance(text, str) else text)
 
 
 def token_table(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -99,15 +103,20 @@ def phrase_tokens(phrase: Column) -> Column:
     return tokens(F.lower(phrase))
 
 
-def match_own_phrases(offsets: Column, phrases: Column) -> Column:
+def lowered_tokens(offsets: Column) -> Column:
+    """Lower-cased tokens of an offsets array."""
+    return F.transform(offsets, lambda t: F.lower(t["token"]))
+
+
+def match_own_phrases(offsets: Column, lowered: Column, phrases: Column) -> Column:
     """Spans where each row's own phrases occur, on token boundaries, ignoring case.
 
-    ``offsets`` is a column already holding the row's token offsets (compute it
-    once with ``token_offsets`` in its own column; the expression below refers to
-    it many times).  ``phrases`` is an array of ``struct(label, phrase)``.
-    Returns resolved spans ``struct(start, end, label)`` sorted by start.
+    ``offsets`` and ``lowered`` are columns already holding the row's token
+    offsets and lower-cased tokens (compute them once, in their own columns; the
+    expression below refers to them for every candidate position).  ``phrases``
+    is an array of ``struct(label, phrase)``.  Returns resolved spans
+    ``struct(start, end, label)`` sorted by start.
     """
-    lowered = F.transform(offsets, lambda t: F.lower(t["token"]))
     n = F.size(offsets)
     prepared = F.filter(F.transform(phrases, lambda p: F.struct(p["label"].alias("label"),
                                                                 phrase_tokens(p["phrase"]).alias("pt"))),

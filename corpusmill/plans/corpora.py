@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.operators.corpus import (
     encode_categories,
+    lowered_tokens,
     match_own_phrases,
     match_phrase_table,
     token_offsets,
@@ -19,7 +20,7 @@ from corpusmill.operators.corpus import (
 )
 from corpusmill.operators.split import iterative_split, stratified_split
 from corpusmill.plans.labelling import has_text, labelled_rows
-from corpusmill.session import work_dir
+from corpusmill.session import spread, work_dir
 from corpusmill.sources.files import write_parquet
 from corpusmill.sources.tables import read_table
 
@@ -74,10 +75,11 @@ def entity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "entity_truth")
     phrases = F.concat(*[entity_phrases(c, lab) for c, lab in ENTITY_TYPES.items()])
     stratum = sum(F.when(F.size(entity_phrases(c, lab)) > 0, 1).otherwise(0) for c, lab in ENTITY_TYPES.items())
-    staged = df.withColumn("_offsets", token_offsets("text"))
+    staged = spread(df).withColumn("_offsets", token_offsets("text"))
+    staged = staged.withColumn("_lowered", lowered_tokens(F.col("_offsets")))
+    spans = match_own_phrases(F.col("_offsets"), F.col("_lowered"), phrases)
     return staged.select("pvid", "market", "text", "allergen", "ingredient",
-                         with_span_text(match_own_phrases(F.col("_offsets"), phrases), F.col("text")).alias("ents"),
-                         stratum.cast("int").alias("stratum"))
+                         with_span_text(spans, F.col("text")).alias("ents"), stratum.cast("int").alias("stratum"))
 
 
 def build_entity_corpus(spark: SparkSession, data_dir: str, dev_ratio: float = 0.3, seed: int = 42) -> DataFrame:
@@ -135,7 +137,7 @@ def split_audit(spark: SparkSession, data_dir: str, dev_ratio: float = 0.3, seed
 def distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product texts with text present, one row per ``record_id``."""
     df = read_table(spark, data_dir, "product_texts").select("record_id", "text").filter(F.col("text").isNotNull())
-    return df.dropDuplicates(["record_id"])
+    return spread(df.dropDuplicates(["record_id"]))
 
 
 def tokenise_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,13 @@ from corpusmill.functions.text import coerce_code, normalise_decimals
 from corpusmill.functions.unicode import repair_text, repair_unicode
 from corpusmill.operators import labels as L
 from corpusmill.operators.clean import recode_market, sanitize_text
-from corpusmill.operators.corpus import match_own_phrases, offsets_of, resolve_overlaps, token_offsets
+from corpusmill.operators.corpus import (
+    lowered_tokens,
+    match_own_phrases,
+    offsets_of,
+    resolve_overlaps,
+    token_offsets,
+)
 from corpusmill.operators.profile import sum_list_lengths
 from corpusmill.operators.evaluate import overlap_percentage, release_decision, similarity_ratio
 from corpusmill.operators.scoring import decode_categories, validate_requests
@@ -83,8 +89,8 @@ def test_own_phrase_matching_longest_then_earliest(spark):
     df = spark.createDataFrame([("Sea salt and SALT",)], "text string")
     phrases = F.array(F.struct(F.lit("INGREDIENT").alias("label"), F.lit("sea salt").alias("phrase")),
                       F.struct(F.lit("INGREDIENT").alias("label"), F.lit("salt").alias("phrase")))
-    staged = df.withColumn("o", token_offsets("text"))
-    spans = staged.select(match_own_phrases(F.col("o"), phrases).alias("s")).first().s
+    staged = df.withColumn("o", token_offsets("text")).withColumn("lo", lowered_tokens(F.col("o")))
+    spans = staged.select(match_own_phrases(F.col("o"), F.col("lo"), phrases).alias("s")).first().s
     assert [(s.start, s.end) for s in spans] == [(0, 8), (13, 17)]
 
 
