@@ -7,6 +7,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from corpusmill.operators.clean import clean_texts, normalise_missing, sanitize_text
+from corpusmill.operators.scoring import validate_requests
+from corpusmill.plans.serving import VALIDATED_COLUMNS, answer_requests, default_scorer
 from corpusmill.sources.tables import SCHEMAS, read_table
 from corpusmill.streaming import jobs
 from tests.compare import assert_same, normalise, reference_sql
@@ -68,3 +70,17 @@ def test_stream_cleaning_matches_batch_rule(spark, sf0001):
     assert got == want
     assert clean_texts(rows).count() == len(want)
     assert all(normalise(r.gtin) is None or len(r.gtin) == 13 for r in out.collect())
+
+
+def test_stream_scoring_equals_batch(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="stream-")
+    scorer = default_scorer(spark, sf0001, f"{base}/models")
+    rows = read_table(spark, sf0001, "score_requests").withColumn("_pos", F.monotonically_increasing_id())
+    src = deliver(rows, F.col("_pos"), f"{base}/in", n=3)
+    streamed = jobs.score_stream(spark, f"{src}/*", SCHEMAS["score_requests"], f"{base}/t", f"{base}/ck", scorer)
+    valid = validate_requests(read_table(spark, sf0001, "score_requests")).select(*VALIDATED_COLUMNS) \
+        .filter("valid").dropDuplicates(["request_id"])
+    batch = answer_requests(valid, scorer)
+    got = sorted(tuple(normalise(v) for v in r) for r in streamed.collect())
+    want = sorted(tuple(normalise(v) for v in r) for r in batch.select(*streamed.columns).collect())
+    assert got == want
