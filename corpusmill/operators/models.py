@@ -24,6 +24,24 @@ WORD_TOKENS = r"(?U)[\p{L}\p{N}_]+"
 MODEL_TEXT = "_model_text"
 
 
+def sized_for_iterations(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
+    """Persist training rows in as many partitions as their size needs.
+
+    Iterative fitting launches one job per iteration over every partition, so
+    tiny partitions cost more in scheduling than in work.  Large training sets
+    keep one partition per ``rows_per_partition`` rows and stay parallel.
+    """
+    cached = df.persist()
+    n = cached.count()
+    wanted = max(1, -(-n // rows_per_partition))
+    if wanted < cached.rdd.getNumPartitions():
+        narrowed = cached.coalesce(wanted).persist()
+        narrowed.count()
+        cached.unpersist()
+        return narrowed
+    return cached
+
+
 def _feature_stages(num_features: int) -> list:
     return [
         RegexTokenizer(inputCol=MODEL_TEXT, outputCol="_tokens", pattern=WORD_TOKENS, gaps=False, toLowercase=True,
@@ -41,14 +59,17 @@ class MulticlassModel:
 
     @classmethod
     def fit(cls, train: DataFrame, text_col: str = "text", label_col: str = "label", num_features: int = 1 << 16,
-            reg_param: float = 0.02, elastic_net: float = 0.5, max_iter: int = 50) -> MulticlassModel:
+            reg_param: float = 0.02, elastic_net: float = 0.5, max_iter: int = 30) -> MulticlassModel:
         stages = _feature_stages(num_features) + [
             StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc"),
             LogisticRegression(featuresCol="_features", labelCol="_label_idx", family="multinomial",
                                regParam=reg_param, elasticNetParam=elastic_net, maxIter=max_iter, probabilityCol="_prob",
                                rawPredictionCol="_raw", predictionCol="_pred"),
         ]
-        return cls(Pipeline(stages=stages).fit(train.withColumn(MODEL_TEXT, F.col(text_col))))
+        staged = sized_for_iterations(train.withColumn(MODEL_TEXT, F.col(text_col)))
+        model = Pipeline(stages=stages).fit(staged)
+        staged.unpersist()
+        return cls(model)
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(path)
@@ -83,11 +104,11 @@ class MultilabelModel:
 
     @classmethod
     def fit(cls, train: DataFrame, labels: list[str], text_col: str = "text", labels_col: str = "labels",
-            num_features: int = 1 << 16, reg_param: float = 0.02, elastic_net: float = 0.5, max_iter: int = 50,
+            num_features: int = 1 << 16, reg_param: float = 0.02, elastic_net: float = 0.5, max_iter: int = 30,
             parallelism: int = 8) -> MultilabelModel:
         staged = train.withColumn(MODEL_TEXT, F.col(text_col))
         features = Pipeline(stages=_feature_stages(num_features)).fit(staged)
-        feats = features.transform(staged).select("_features", labels_col).persist()
+        feats = sized_for_iterations(features.transform(staged).select("_features", labels_col))
 
         def fit_one(label: str) -> LogisticRegressionModel:
             target = feats.withColumn("_y", F.array_contains(labels_col, label).cast("double"))

@@ -164,7 +164,7 @@ def iterative_allocation(set_counts: dict[tuple, int], ratios: dict[str, float],
 
 
 def iterative_split(df: DataFrame, labels_col: str = "labels", ratios: dict[str, float] | None = None,
-                    seed: int = 42, repeats: int | None = None) -> DataFrame:
+                    seed: int = 42, repeats: int | None = None, max_label_sets: int = 1_000_000) -> DataFrame:
     """Add ``split`` by iterative multi-label stratification.
 
     With ``repeats`` set, the split is drawn that many times with fresh tie-breaks
@@ -174,8 +174,12 @@ def iterative_split(df: DataFrame, labels_col: str = "labels", ratios: dict[str,
     folds = list(ratios)
     spark = df.sparkSession
     keyed = df.withColumn("_set", F.array_join(F.array_sort(F.array_distinct(F.col(labels_col))), KEY_SEP))
+    set_counts = keyed.groupBy("_set").count()
+    n_sets = set_counts.count()
+    if n_sets > max_label_sets:
+        raise ValueError(f"{n_sets} distinct label sets exceed {max_label_sets}; the fold quotas are planned per set")
     counts = {}
-    for row in keyed.groupBy("_set").count().collect():
+    for row in set_counts.collect():
         key = tuple(row["_set"].split(KEY_SEP)) if row["_set"] else ()
         counts[key] = row["count"]
     runs = list(range(repeats)) if repeats is not None else [None]
