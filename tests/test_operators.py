@@ -247,3 +247,24 @@ def test_lowercase_share(spark, sf001):
 def test_entity_counts_sentinel(spark):
     df = spark.createDataFrame([(["None"],), (["x", "y"],), (["None", "x"],), (None,)], "ingredient array<string>")
     assert sum_list_lengths(df, ["ingredient"]).first()["count"] == 4
+
+
+def test_translations_are_stored_and_reused(spark, tmp_path):
+    from corpusmill.operators.clean import translate_batched
+
+    def first_translator(texts, language):
+        return [t.upper() for t in texts]
+
+    def second_translator(texts, language):
+        return [f"new {t}" for t in texts]
+
+    df = spark.createDataFrame([("cs", "ahoj"), ("cs", "ahoj"), ("pl", "czesc")], "lang string, text string")
+    cache = str(tmp_path / "translations")
+    first = {tuple(r) for r in translate_batched(df, "text", "lang", first_translator, cache_path=cache)
+             .select("lang", "text", "translation").collect()}
+    assert first == {("cs", "ahoj", "AHOJ"), ("pl", "czesc", "CZESC")}
+    more = df.union(spark.createDataFrame([("pl", "dzien")], "lang string, text string"))
+    second = {tuple(r) for r in translate_batched(more, "text", "lang", second_translator, cache_path=cache)
+              .select("lang", "text", "translation").collect()}
+    # Stored texts keep their first translation; only the new text reaches the translator.
+    assert second == {("cs", "ahoj", "AHOJ"), ("pl", "czesc", "CZESC"), ("pl", "dzien", "new dzien")}
