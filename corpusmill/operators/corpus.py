@@ -31,8 +31,6 @@ from corpusmill.functions.text import tokens
 from corpusmill.session import checkpoint_root
 
 SENTENCE_END = (".", "!", "?")
-SPAN_TYPE = "struct<start:int,end:int,label:string>"
-TEXT_SPAN_TYPE = "struct<start:int,end:int,label:string,text:string>"
 
 
 # Token pattern for Python's ``re``: ``\w`` is a Unicode letter, number or

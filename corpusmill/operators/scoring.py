@@ -18,10 +18,6 @@ LANGUAGES = ["cs", "en", "fr", "hu", "it", "nl", "pl", "ro", "sk"]
 # Predicted entity labels and the names they are reported under.
 ENTITY_NAMES = {"INGREDIENT": "ingredients", "ALLERGEN": "allergens"}
 
-REQUEST_FIELDS = {"accountId": "account_id", "externalUid": "external_uid",
-                  "translatorLanguageCode": "language", "texts": "texts"}
-
-
 def top_entry_first_in_order(cats: Column) -> Column:
     """The map entry with the highest score; ties go to the entry stored first."""
     entries = F.map_entries(cats)
