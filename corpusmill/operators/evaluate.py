@@ -74,16 +74,25 @@ def per_label_counts(pairs: DataFrame) -> DataFrame:
         F.count_if(F.col("positive") & ~F.col("predicted")).alias("fn"))
 
 
-def auc_per_label(pairs: DataFrame) -> DataFrame:
+def auc_per_label(pairs: DataFrame, buckets: int = 1024) -> DataFrame:
     """Mann-Whitney AUC per label from ``(label, positive, score)`` rows.
 
-    Scores are first counted per (label, score), so the window only sees the
-    distinct scores of one label; ties count half.
+    Scores are first counted per (label, score).  The number of negatives below
+    each score is the running total of its score bucket's predecessors (a small
+    per-label table of bucket totals) plus the negatives below it inside its own
+    bucket, so no label's scores are ever ranked in a single task.  Ties count half.
     """
     by_score = pairs.groupBy("label", "score").agg(F.count_if("positive").alias("pos"),
                                                    F.count_if(~F.col("positive")).alias("neg"))
-    w = Window.partitionBy("label").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = by_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    bucket = F.floor(F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0)) * (buckets - 1)).cast("int")
+    by_score = by_score.withColumn("bucket", bucket)
+    totals = by_score.groupBy("label", "bucket").agg(F.sum("neg").alias("bucket_neg"))
+    offsets = totals.withColumn(
+        "offset", F.sum("bucket_neg").over(Window.partitionBy("label").orderBy("bucket")) - F.col("bucket_neg")
+    ).drop("bucket_neg")
+    inside = Window.partitionBy("label", "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (by_score.join(offsets, ["label", "bucket"])
+              .withColumn("neg_below", F.col("offset") + F.coalesce(F.sum("neg").over(inside), F.lit(0))))
     return ranked.groupBy("label").agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_num"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n")
