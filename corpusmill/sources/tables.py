@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusmill.session import ship_package
+
 SPAN = "struct<start:int,end:int,label:string>"
 BOX = "struct<label:string,topX:double,topY:double,bottomX:double,bottomY:double>"
 
@@ -45,6 +47,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir`` with its declared schema."""
+    ship_package(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
