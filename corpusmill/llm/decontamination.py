@@ -60,7 +60,7 @@ def _windows(items: DataFrame, item_col: str) -> DataFrame:
 
 def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id") -> DataFrame:
-    """Per row of ``docs``: its id, n_words, n_hit (words inside shared windows), items (sorted ids), contaminated.
+    """Per row of ``docs``: row key, id, n_words, n_hit (words inside shared windows), items (sorted ids), contaminated.
 
     A document counts as contaminated when at least 5 % of its words are hit.
     """
@@ -98,7 +98,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     counted = keyed.select(id_col, *ROW_KEY, F.size(plain_words(F.col(text_col))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return counted.join(stored(found, "benchmark-hits"), ROW_KEY, "left").select(
-        id_col, "n_words", n_hit.alias("n_hit"),
+        *ROW_KEY, id_col, "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
 
@@ -115,6 +115,13 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), start, add, lambda acc: acc["n"])
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the contaminated ones."""
+    found = find_contamination(docs, items, id_col, text_col).filter("contaminated").select(*ROW_KEY)
+    return with_row_key(docs, id_col, text_col).join(
+        stored(found, "contaminated"), ROW_KEY, "left_anti").drop(*ROW_KEY)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie in passages of ``benchmark``, with the items they come from."""
     found = find_contamination(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

@@ -52,13 +52,20 @@ def _bucket(level: int) -> Column:
     return F.shiftrightunsigned("hash", 64 - BITS * (level + 1)).bitwiseAND(F.lit((1 << BITS) - 1))
 
 
-def mix(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source") -> DataFrame:
-    """Per row of ``docs``: id, source, size, source_size, target and copies, the times it is taken."""
-    sizes = stored(spread(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))).select(
-        "id", "source", count_blank_words(F.col("text")).alias("size"),
-        F.xxhash64(F.lit(seed), "id", "text").alias("hash")), "document-sizes")
+def _hash(seed: int, id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.lit(seed), id_col, text_col)
+
+
+def document_sizes(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+                   source_col: str = "source") -> DataFrame:
+    """(id, source, size, hash) of every row."""
+    return stored(spread(docs.select(id_col, source_col, text_col)).select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), count_blank_words(F.col(text_col)).alias("size"),
+        _hash(seed, id_col, text_col).alias("hash")), "document-sizes")
+
+
+def plan_mix(sizes: DataFrame) -> DataFrame:
+    """Per source (as ``_source``) its size and target, whole copies, and the hash ``end`` of those taken once more."""
     budgets = stored(source_targets(sizes), "source-targets").withColumnRenamed("source", "_source")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budgets = budgets.withColumn("whole", whole.cast("long")).withColumn(
@@ -81,11 +88,22 @@ def mix(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str =
         F.sum("size").alias("last")).select(
         # The boundary is down to single documents; they are taken if that comes nearer to the target.
         F.col("_source").alias("_s"), (F.col("bound") + (F.col("last") <= 2 * F.col("rest")).cast("long")).alias("end"))
-    plan = stored(budgets.join(threshold, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s", "rest"), "mix-plan")
-    taken = (F.shiftrightunsigned("hash", 64 - BITS * LEVELS) < F.col("end")) & (F.col("whole") < MAX_COPIES)
-    return sizes.join(plan, _same_source()).select(
-        F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "hash",
-        (F.col("whole") + F.coalesce(taken, F.lit(False)).cast("long")).alias("copies"))
+    return stored(budgets.join(threshold, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s", "rest"), "mix-plan")
+
+
+def _copies() -> Column:
+    once_more = (F.shiftrightunsigned("hash", 64 - BITS * LEVELS) < F.col("end")) & (F.col("whole") < MAX_COPIES)
+    return F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("long")
+
+
+def mix(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
+        source_col: str = "source") -> DataFrame:
+    """The mixed rows of ``docs``, each as often as it is taken."""
+    plan = plan_mix(document_sizes(docs, seed, id_col, text_col, source_col))
+    rows = docs.select(F.struct("*").alias("_row"), F.col(source_col).alias("source"),
+                       _hash(seed, id_col, text_col).alias("hash"))
+    return rows.join(plan, _same_source()).withColumn("_copies", _copies()).filter("_copies > 0").select(
+        "_row", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select("_row.*")
 
 
 def _same_source() -> Column:
@@ -94,5 +112,6 @@ def _same_source() -> Column:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes."""
-    mixed = mix(documents(spark, data_dir))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    sizes = document_sizes(documents(spark, data_dir))
+    return sizes.join(plan_mix(sizes), _same_source()).select(
+        F.col("id").alias("doc_id"), "source", "size", "source_size", "target", (F.col("size") * _copies()).alias("taken"))

@@ -11,10 +11,13 @@ a group of its own.  Repeated rows are judged alike.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm.columns import BLANKS, ROW_KEY, blank_words, documents, let, stored, with_row_key
+from corpusmill.llm.columns import BLANKS, blank_words, documents, let, stored
 from corpusmill.session import spread
 
 MIN_WORDS = 20
@@ -64,28 +67,48 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         {"n_words": F.col("_m.n").cast("long"), "n_repeat_words": F.col("_m.r")}).drop("_m")
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          source_col: str = "source") -> DataFrame:
-    """Per row of ``docs``: row key, id, the counts of ``measure``, base_failed and kept."""
-    slim = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
-                       F.col(lang_col).cast("string").alias("_lang"), F.col(source_col).cast("string").alias("_source"))
-    measured = measure(with_row_key(spread(slim), "_id", "_text"), "_text").drop("_text")
+def _shares(measured: DataFrame) -> DataFrame:
     n = F.greatest(F.col("n_words"), F.lit(1))
-    table = stored(measured.withColumns({
+    return measured.withColumns({
         "symbol_share": F.col("n_symbols") / n, "repeat_share": F.col("n_repeat_words") / n,
         "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("_lines"), F.lit(1)),
-        "word_length": F.col("word_chars") / n}), "text-measures")
-    fences = stored(_fences(table), "quality-thresholds")
+        "word_length": F.col("word_chars") / n})
+
+
+def _judged(measured: DataFrame, fences: DataFrame) -> DataFrame:
+    """Adds base_failed and kept."""
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    usual = F.lit(True)
-    for name in MEASURES:
-        usual = usual & (F.col(name) <= F.col(f"{name}_most"))
-    return table.join(fences.withColumnsRenamed({"_lang": "_l", "_source": "_s"}),
-                      same_group("_l", "_s")).select(
-        *ROW_KEY, F.col("_id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & usual).alias("kept"), *MEASURES,
-        *[f"{name}_most" for name in MEASURES])
+    usual = reduce(and_, (F.col(name) <= F.col(f"{name}_most") for name in MEASURES))
+    return measured.join(fences.withColumnsRenamed({"_lang": "_l", "_source": "_s"}), same_group("_l", "_s")).withColumns(
+        {"base_failed": failed, "kept": ~failed & usual})
+
+
+def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+          source_col: str = "source") -> DataFrame:
+    """Per row of ``docs``: id, the counts of ``measure``, base_failed, kept, and the shares with their thresholds."""
+    grouped = _grouped(docs.select(id_col, F.col(text_col).alias("_text"), lang_col, source_col), lang_col, source_col)
+    table = stored(_shares(measure(spread(grouped), "_text")).drop("_text"), "text-measures")
+    return _judged(table, stored(_fences(table), "quality-thresholds")).select(
+        id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        *MEASURES, *[f"{name}_most" for name in MEASURES])
+
+
+def keep_good(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps.
+
+    Texts are measured a second time, which is cheaper than moving them all to join their verdicts.
+    """
+    slim = _grouped(docs.select(F.col(text_col).alias("_text"), lang_col, source_col), lang_col, source_col)
+    table = stored(_shares(measure(spread(slim), "_text")).drop("_text"), "text-measures")
+    fences = stored(_fences(table), "quality-thresholds")
+    rows = _grouped(spread(docs).select(F.struct("*").alias("_row"), F.col(text_col).alias("_text"), lang_col, source_col),
+                    lang_col, source_col)
+    return _judged(_shares(measure(rows, "_text")), fences).filter("kept").select("_row.*")
+
+
+def _grouped(docs: DataFrame, lang_col: str, source_col: str) -> DataFrame:
+    return docs.withColumnsRenamed({lang_col: "_lang", source_col: "_source"})
 
 
 def same_group(lang: str, source: str) -> Column:
@@ -121,4 +144,4 @@ def _fences(table: DataFrame) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict for every document."""
-    return judge(documents(spark, data_dir)).drop(*ROW_KEY)
+    return judge(documents(spark, data_dir))

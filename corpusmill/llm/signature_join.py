@@ -273,6 +273,16 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
         *ROW_KEY, F.col("id").alias(id_col), "n_shingles", F.coalesce("lowest", "id").alias("component_id"))
 
 
+def keep_representatives(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """One row of each group of linked texts, that with the smallest id, and of equal rows one."""
+    linked = link_similar(docs, length, percent, id_col, text_col)
+    chosen = linked.filter("n_shingles > 0").groupBy("component_id").agg(
+        F.min(F.struct(id_col, *ROW_KEY)).alias("c")).select(*[f"c.{k}" for k in ROW_KEY])
+    kept = stored(chosen.unionByName(linked.filter("n_shingles = 0").select(*ROW_KEY)).distinct(), "kept-rows")
+    return with_row_key(docs, id_col, text_col).join(kept, ROW_KEY).dropDuplicates(ROW_KEY).drop(*ROW_KEY)
+
+
 def _split_families(families: DataFrame, roots: DataFrame) -> DataFrame:
     """Members (family, node, root) of the families that lie in more than one component."""
     placed = families.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
