@@ -139,7 +139,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     def totals(counted: DataFrame, name: str) -> DataFrame:
         return stored(counted.withColumn("total", F.sum("n").over(W.partitionBy("key")))
-                      .withColumn("first", F.row_number().over(W.partitionBy("key").orderBy("block")) == 1), name)
+                      .withColumn("first", F.row_number().over(W.partitionBy("key").orderBy("block")) == 1).drop("n"), name)
 
     words = totals(texts.mapInArrow(_count_words, row), "word-counts")
     n, v = words.filter("first and total > 0").agg(F.sum("total"), F.count("*")).first()
