@@ -236,17 +236,25 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
         chosen = nodes.join(wanted.distinct(), "node")
         return texts.join(chosen, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "text")
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        """The pairs with ``similar``, from the full sets."""
-        sized = pairs.join(nodes.select(F.col("node").alias("a"), F.col("n").alias("na")), "a").join(
+    def sized(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sizes allow enough overlap."""
+        return pairs.join(nodes.select(F.col("node").alias("a"), F.col("n").alias("na")), "a").join(
             nodes.select(F.col("node").alias("b"), F.col("n").alias("nb")), "b").filter(
             100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b")
-        needed = stored(node_texts(sized.select(F.explode(F.array("a", "b")).alias("node"))), "compared-texts")
-        return stored(sized.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        """The pairs with ``similar``, from the full sets."""
+        needed = stored(node_texts(pairs.select(F.explode(F.array("a", "b")).alias("node"))), "compared-texts")
+        return stored(pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
                       .select("a", "b", "text_a", "text_b")
                       .mapInArrow(_similar(length, percent), "a long, b long, similar boolean"), "compared-pairs")
 
-    links = compare(pairs).filter("similar").select("a", "b")
+    # Most children are linked with their first root; only those that are not need their other roots.
+    rooted = stored(sized(pairs), "sized-roots")
+    first = stored(rooted.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "first-roots")
+    links = compare(first).filter("similar").select("a", "b")
+    apart = _apart(rooted.join(first, ["a", "b"], "left_anti"), connected_components(links))
+    links = stored(links.unionByName(compare(stored(apart, "other-roots")).filter("similar").select("a", "b")), "shingle-links")
     roots = connected_components(links)
     families = stored(pairs.select(F.col("a").alias("family"), F.explode(F.array("a", "b")).alias("node")).distinct(),
                       "signature-families")
@@ -259,7 +267,7 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
         found = stored(_block_pairs(split).join(nodes.select("node", "n"), "node").join(stored(bits, "bitmaps"), "node")
                        .groupBy("family", "first", "second").applyInPandas(
                            _candidates(percent, per_pair), "a long, b long, family long, skipped boolean"), "tree-pairs")
-        compared = compare(found.select("a", "b").distinct())
+        compared = compare(stored(sized(found.select("a", "b").distinct()), "tree-candidates"))
         links = stored(links.unionByName(compared.filter("similar").select("a", "b")), "shingle-links")
         roots = connected_components(links)
         # Pairs left out because of a link that proved wrong are looked at again.
@@ -283,6 +291,12 @@ def keep_representatives(docs: DataFrame, length: int = 5, percent: int = 80, id
     return with_row_key(docs, id_col, text_col).join(kept, ROW_KEY).dropDuplicates(ROW_KEY).drop(*ROW_KEY)
 
 
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose nodes lie in different components."""
+    return (pairs.join(roots.toDF("a", "ra"), "a", "left").join(roots.toDF("b", "rb"), "b", "left")
+            .filter(F.coalesce("ra", "a") != F.coalesce("rb", "b")).select("a", "b"))
+
+
 def _split_families(families: DataFrame, roots: DataFrame) -> DataFrame:
     """Members (family, node, root) of the families that lie in more than one component."""
     placed = families.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
