@@ -33,10 +33,10 @@ def _masked(words: Column) -> Column:
 
 
 def _leaf(line: Column) -> Column:
-    """Hash of the path through the tree: token count and leading tokens."""
-    blanks = F.regexp_count(F.trim(F.regexp_replace(line, BLANKS, " ")), F.lit(" "))
-    head = F.slice(F.split(F.ltrim(F.regexp_replace(line, r"^[\x20\x09-\x0D]+", "")), BLANKS, DEPTH + 1), 1, DEPTH)
-    return F.xxhash64(blanks, _masked(head))
+    """Hash of the path through the tree: token count and leading tokens; null for a blank line."""
+    n = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
+    head = F.slice(F.array_remove(F.split(line, BLANKS, DEPTH + 2), ""), 1, DEPTH)
+    return F.when(n > 0, F.xxhash64(n, _masked(head)))
 
 
 def drop_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -44,12 +44,11 @@ def drop_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``docs`` with recurring lines removed from ``text_col``, and ``_dropped``, their number."""
     keyed = with_row_key(spread(docs), id_col, text_col)
     rows = keyed.filter(F.col(text_col).isNotNull()).select(
-        *ROW_KEY, F.posexplode(F.split(text_col, "\n")).alias("at", "line")).filter(
-        F.regexp_like("line", F.lit(r"[^\x20\x09-\x0D]")))
-    lines = stored(rows.withColumn("leaf", _leaf(F.col("line"))).select(*ROW_KEY, "at", "leaf"), "line-leaves")
-    leaves = stored(lines.select(*ROW_KEY, "leaf").distinct().groupBy("leaf").count()
+        *ROW_KEY, F.posexplode(F.split(text_col, "\n")).alias("at", "line")).withColumn("leaf", _leaf(F.col("line")))
+    lines = stored(rows.select(*ROW_KEY, "leaf").filter("leaf is not null").distinct(), "line-leaves")
+    leaves = stored(lines.groupBy("leaf").count()
                     .filter(F.col("count") >= min_docs).select("leaf"), "frequent-leaves")
-    busy = stored(rows.withColumn("leaf", _leaf(F.col("line"))).join(leaves, "leaf").select(
+    busy = stored(rows.join(leaves, "leaf").select(
         *ROW_KEY, "at", "leaf", _masked(blank_words(F.col("line"))).alias("tokens")), "frequent-lines")
 
     places = busy.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
