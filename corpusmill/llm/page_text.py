@@ -9,7 +9,7 @@ else than an article (menus, footers, adverts, comments and so on) are left out.
 White space inside a block becomes one space, and blocks are joined by an empty line.
 
 Null, empty and broken pages give the text that can be read, or none.  Pages without a host are
-treated as one host.  Rows with equal page id and html are one page on each of these rows.
+treated as one host.  Repeated rows are read alike.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,11 +180,16 @@ def blocks(root: Element) -> list[tuple[int, bool, str]]:
     return out
 
 
-def _page_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _placed_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[tuple[str, str]]]]]:
+    """With each batch, for every page its blocks as (place and hash, text).
+
+    A place is the element of the reference page that the block's element matches, and the number of
+    the block in it; blocks without a match have an empty one.
+    """
     references: dict[str, Element] = {}
     for b in batches:
-        rows = []
-        for key, host, html, reference in zip(b["key"], b["host"], b["html"], b["reference"], strict=True):
+        pages = []
+        for host, html, reference in zip(b["host"], b["html"], b["reference"], strict=True):
             if host not in references:
                 if len(references) > 1000:
                     references.clear()
@@ -193,33 +199,49 @@ def _page_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if any(article for _, article, _ in found):
                 found = [x for x in found if x[1]]
             matched = align(root, references[host]) if found else {}
-            seen = Counter()
-            for at, (number, _, text) in enumerate(found):
-                slot = matched.get(number, -1)
+            seen, placed = Counter(), []
+            for number, _, text in found:
+                slot = matched.get(number)
                 seen[slot] += 1
-                rows.append((key, host, at, f"{slot}.{seen[slot]}" if slot >= 0 else None, text))
-        yield pd.DataFrame(rows, columns=["key", "host", "at", "slot", "text"])
+                placed.append(("" if slot is None else f"{slot}.{seen[slot]}:{xxhash.xxh3_128_hexdigest(text)}", text))
+            pages.append(placed)
+        yield b, pages
+
+
+def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many pages of a batch hold each text in each place."""
+    for b, pages in _placed_blocks(batches):
+        counts = Counter((host, place) for host, page in zip(b["host"], pages, strict=True) for place, _ in page if place)
+        yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["host", "place", "n"])
+
+
+def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b, pages in _placed_blocks(batches):
+        template = [set(() if t is None else t) for t in b["template"]]
+        yield b[["id", "url"]].assign(text=[
+            "\n\n".join(text for place, text in page if place not in t) for page, t in zip(pages, template, strict=True)])
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Per row of ``pages``: its id, url and ``text``, empty if there is none."""
+    """Per row of ``pages``: its id, url and ``text``, empty if there is none.
+
+    Pages are parsed twice, first to learn the templates, so that no page text is ever shuffled for it.
+    """
     host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
-    keyed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).withColumns({
-        "host": host, "key": F.sha2(F.concat_ws("\n", F.col("id").cast("string"), "html"), 256)})
-    references = stored(keyed.groupBy("host").agg(F.min_by("html", F.struct(F.xxhash64("key"), "key")).alias("reference")),
-                        "reference-pages")
-    found = stored(spread(keyed.select("key", "host", "html")).join(references, "host").select("key", "host", "html", "reference")
-                   .mapInPandas(_page_blocks, "key string, host string, at int, slot string, text string"), "page-blocks").distinct()
-    sizes = keyed.groupBy("host").agg(F.count("*").alias("pages"))
-    template = (found.filter("slot is not null").groupBy("host", "slot", F.xxhash64("text").alias("h")).count()
-                .filter(F.col("count") >= MIN_PAGES).join(sizes, "host").filter(2 * F.col("count") > F.col("pages"))
-                .select("host", "slot", "h", F.lit(True).alias("fixed")))
-    content = found.withColumn("h", F.xxhash64("text")).join(
-        stored(template, "page-templates"), ["host", "slot", "h"], "left").filter("fixed is null")
-    texts = content.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("b")).select(
-        "key", F.array_join("b.text", "\n\n").alias("text"))
-    return keyed.select("key", "id", "url").join(texts, "key", "left").select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col), F.coalesce("text", F.lit("")).alias("text"))
+    rows = spread(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
+                  .withColumn("host", host))
+    references = stored(rows.groupBy("host").agg(
+        F.min_by("html", F.xxhash64("url", "html")).alias("reference"), F.count("*").alias("pages")), "reference-pages")
+    places = (rows.select("host", "html").join(references, "host").select("host", "html", "reference")
+              .mapInPandas(_places, "host string, place string, n long").groupBy("host", "place").agg(F.sum("n").alias("n"))
+              .filter(F.col("n") >= MIN_PAGES))
+    # A text on more than half of the pages is fixed, so a template is no longer than two pages.
+    template = (places.join(references.select("host", "pages"), "host").filter(2 * F.col("n") > F.col("pages"))
+                .groupBy("host").agg(F.collect_list("place").alias("template")))
+    wrappers = stored(references.drop("pages").join(template, "host", "left"), "page-wrappers")
+    schema = f"id {pages.schema[id_col].dataType.simpleString()}, url string, text string"
+    return rows.join(wrappers, "host").select("id", "url", "host", "html", "reference", "template").mapInPandas(
+        _texts, schema).withColumnsRenamed({"id": id_col, "url": url_col})
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
