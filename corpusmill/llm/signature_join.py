@@ -221,7 +221,9 @@ def _candidates(percent: int, links: int):
 
 def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: row key, id, n_shingles and component_id, the smallest id reachable by links."""
+    """Per row of ``docs``: row key, id, n_shingles, component_id, the smallest id reachable by links, and
+    ``group``, which tells components apart where ids are repeated or null; texts without words have none.
+    """
     texts = with_row_key(spread(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))), "id", "text")
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = stored(texts.mapInArrow(_nodes(length), f"_k1 long, _k2 long, id {id_type}, n_shingles long, node long"),
@@ -278,14 +280,15 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
     named = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = stored(named.filter("node is not null").groupBy("root").agg(F.min("id").alias("lowest")), "component-names")
     return named.join(lowest, "root", "left").select(
-        *ROW_KEY, F.col("id").alias(id_col), "n_shingles", F.coalesce("lowest", "id").alias("component_id"))
+        *ROW_KEY, F.col("id").alias(id_col), "n_shingles", F.coalesce("lowest", "id").alias("component_id"),
+        F.col("root").alias("group"))
 
 
 def keep_representatives(docs: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """One row of each group of linked texts, that with the smallest id, and of equal rows one."""
     linked = link_similar(docs, length, percent, id_col, text_col)
-    chosen = linked.filter("n_shingles > 0").groupBy("component_id").agg(
+    chosen = linked.filter("n_shingles > 0").groupBy("group").agg(
         F.min(F.struct(id_col, *ROW_KEY)).alias("c")).select(*[f"c.{k}" for k in ROW_KEY])
     kept = stored(chosen.unionByName(linked.filter("n_shingles = 0").select(*ROW_KEY)).distinct(), "kept-rows")
     return with_row_key(docs, id_col, text_col).join(kept, ROW_KEY).dropDuplicates(ROW_KEY).drop(*ROW_KEY)
@@ -328,4 +331,4 @@ def _block_pairs(members: DataFrame) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose sets of 4-word shingles have a Jaccard similarity of 0.85 or more."""
-    return link_similar(documents(spark, data_dir), length=4, percent=85).drop(*ROW_KEY)
+    return link_similar(documents(spark, data_dir), length=4, percent=85).drop(*ROW_KEY, "group")
