@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 # Element that stands for "no label" in exported label lists.
 NONE_LABEL = "NONE"
 
+# One quoted string, and a list of them.
+_QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+LABEL_LIST = rf"(?s)\s*\[\s*(?:{_QUOTED}\s*(?:,\s*{_QUOTED}\s*)*+)?\]\s*"
+
 
 def parse_label_list(c: str | Column) -> Column:
     """Parse a list literal such as ``['dairy', "SNACK"]`` into upper-case labels.
 
     The value is upper-cased and read as a JSON array that may use single quotes.
-    Null, a bare word or an unparsable value gives an empty list; ``NONE``
+    Null, a bare word or anything else than a list of quoted strings gives an empty list; ``NONE``
     elements are removed.  Order and repeats are kept.
     """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = F.from_json(F.upper(c), "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    parsed = F.from_json(F.when(c.rlike(f"^{LABEL_LIST}$"), F.upper(c)), "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     cleaned = F.filter(parsed, lambda x: x.isNotNull() & (x != F.lit(NONE_LABEL)))
     return F.coalesce(cleaned, F.array().cast("array<string>"))
 

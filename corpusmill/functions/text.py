@@ -93,3 +93,14 @@ def tokens(c: str | Column) -> Column:
 
 def is_missing_text(c: str | Column) -> Column:
     return col_of(c).isNull() | col_of(c).isin(MISSING_VALUES)
+
+
+def json_object(c: Column) -> Column:
+    """The JSON object that makes up the whole of ``c`` as a variant, null for anything else.
+
+    The parser ignores what follows a complete value, so the text is read as the first of two
+    elements of an array, where it can be nothing but one value.
+    """
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("\n,0]"))), "$", "array<variant>")
+    first = F.when(F.size(both) == 2, F.get(both, F.lit(0)))
+    return F.when(F.schema_of_variant(first).startswith("OBJECT"), first)

@@ -12,6 +12,8 @@ from difflib import SequenceMatcher
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
+from corpusmill.functions.text import json_object
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
@@ -118,8 +120,8 @@ def number_at(v: Column, path: str) -> Column:
 
 def parse_metrics(df: DataFrame, col: str = "metrics") -> DataFrame:
     """Add ``_doc`` (parsed JSON), ``readable`` and the two headline metrics."""
-    v = F.try_parse_json(F.col(col))
-    readable = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    v = json_object(F.col(col))
+    readable = v.isNotNull()
     return df.withColumn("_doc", F.when(readable, v)).withColumn("readable", F.coalesce(readable, F.lit(False))) \
         .withColumn("cats_micro_f", number_at(F.col("_doc"), "$.performance.cats_micro_f")) \
         .withColumn("ents_f", number_at(F.col("_doc"), "$.performance.ents_f"))

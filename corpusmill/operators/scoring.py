@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.functions.text import json_object
+
 from corpusmill.functions.labels import rounded_above
 
 # Request languages the scoring service accepts.
@@ -80,8 +82,8 @@ def validate_requests(df: DataFrame, body_col: str = "body", languages: list[str
     rows carry nulls in the four fields.
     """
     languages = languages or LANGUAGES
-    v = F.try_parse_json(F.col(body_col))
-    is_object = v.isNotNull() & _type_of(v).startswith("OBJECT")
+    v = json_object(F.col(body_col))
+    is_object = v.isNotNull()
 
     def field(name: str) -> Column:
         return F.try_variant_get(v, f"$.{name}", "variant")
@@ -120,7 +122,6 @@ def validate_requests(df: DataFrame, body_col: str = "body", languages: list[str
 
 def request_language(body: Column) -> Column:
     """``translatorLanguageCode`` as given when the body is a JSON object holding it as a string."""
-    v = F.try_parse_json(body)
-    is_object = v.isNotNull() & _type_of(v).startswith("OBJECT")
+    v = json_object(body)
     sub = F.try_variant_get(v, "$.translatorLanguageCode", "variant")
-    return F.when(is_object & (_type_of(sub) == "STRING"), F.try_variant_get(v, "$.translatorLanguageCode", "string"))
+    return F.when((_type_of(sub) == "STRING"), F.try_variant_get(v, "$.translatorLanguageCode", "string"))

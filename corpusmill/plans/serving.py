@@ -17,7 +17,7 @@ from corpusmill.operators.corpus import match_phrase_table
 from corpusmill.operators.models import MultilabelModel, learn_phrase_dictionary
 from corpusmill.operators.scoring import ENTITY_NAMES, decode_categories, map_entities, validate_requests
 from corpusmill.plans.training import fit_multilabel
-from corpusmill.session import work_dir
+from corpusmill.session import checkpoint_root, work_dir
 from corpusmill.sources.files import write_parquet
 from corpusmill.sources.tables import read_table
 
@@ -70,8 +70,11 @@ def answer_requests(valid: DataFrame, scorer: Scorer, cache_path: str | None = N
     local = texts.filter(english).withColumn("translation", F.col("original")) \
         .withColumn("translation_error", F.lit(None).cast("string"))
     both = local.unionByName(foreign).withColumn("sanitized", sanitize_text("translation"))
-    both = both.withColumn("_tid", F.struct("request_id", "position"))
-    scored = scorer.model.score(both, "sanitized")
+    # Stored, because both models read it and a text should be translated once.
+    checkpoint_root(valid.sparkSession)
+    both = both.withColumn("_tid", F.struct("request_id", "position")).checkpoint()
+    # A text whose translation failed has no sanitised text; its predictions are removed below.
+    scored = scorer.model.score(both.withColumn("_scored", F.coalesce("sanitized", F.lit(""))), "_scored")
     scored = scored.withColumn("cats", F.when(F.col("sanitized").isNotNull(), F.col("cats")))
     multiclass, multilabel = decode_categories(F.col("cats"))
     spans = match_phrase_table(both.filter(F.col("sanitized").isNotNull()), "_tid", "sanitized",
@@ -79,7 +82,7 @@ def answer_requests(valid: DataFrame, scorer: Scorer, cache_path: str | None = N
     grouped = spans.groupBy("_tid").agg(F.collect_list(F.struct("start", "end", "label")).alias("_spans"))
     out = scored.join(grouped, "_tid", "left")
     entities = F.when(F.col("sanitized").isNotNull(), map_entities(F.col("_spans"), F.col("sanitized"), ENTITY_NAMES))
-    return out.select("request_id", "position", "original", "translation", "sanitized",
+    return out.select("request_id", "position", "original", "translation", "translation_error", "sanitized",
                       multiclass.alias("multiclass"), multilabel.alias("multilabel"), entities.alias("entities"),
                       F.lit(scorer.model_name).alias("model_name"), F.lit(scorer.model_version).alias("model_version"))
 
