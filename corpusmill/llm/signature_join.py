@@ -234,9 +234,14 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
     nodes = stored(rows.filter("node is not null").groupBy("node").agg(
         F.min(F.struct(*ROW_KEY)).alias("k"), F.first("n_shingles").alias("n")).select("node", "n", "k.*"), "shingle-nodes")
 
+    families = stored(pairs.select(F.col("a").alias("family"), F.explode(F.array("a", "b")).alias("node")).distinct(),
+                      "signature-families")
+    # The texts that may be compared are picked out once; all later joins move these few only.
+    chosen = nodes.join(families.select("node").distinct(), "node")
+    paired = stored(texts.join(chosen, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "text"), "paired-texts")
+
     def node_texts(wanted: DataFrame) -> DataFrame:
-        chosen = nodes.join(wanted.distinct(), "node")
-        return texts.join(chosen, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "text")
+        return paired.join(wanted.distinct(), "node")
 
     def sized(pairs: DataFrame) -> DataFrame:
         """The pairs whose sizes allow enough overlap."""
@@ -246,8 +251,7 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
 
     def compare(pairs: DataFrame) -> DataFrame:
         """The pairs with ``similar``, from the full sets."""
-        needed = stored(node_texts(pairs.select(F.explode(F.array("a", "b")).alias("node"))), "compared-texts")
-        return stored(pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
+        return stored(pairs.join(paired.toDF("a", "text_a"), "a").join(paired.toDF("b", "text_b"), "b")
                       .select("a", "b", "text_a", "text_b")
                       .mapInArrow(_similar(length, percent), "a long, b long, similar boolean"), "compared-pairs")
 
@@ -258,8 +262,6 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
     apart = _apart(rooted.join(first, ["a", "b"], "left_anti"), connected_components(links))
     links = stored(links.unionByName(compare(stored(apart, "other-roots")).filter("similar").select("a", "b")), "shingle-links")
     roots = connected_components(links)
-    families = stored(pairs.select(F.col("a").alias("family"), F.explode(F.array("a", "b")).alias("node")).distinct(),
-                      "signature-families")
     per_pair = 1
     while True:
         split = stored(_split_families(families, roots), "split-families")
