@@ -5,14 +5,16 @@ sets that are similar enough differ in at most D shingles, so if both are dealt
 buckets by hash, one bucket is the same in both.  Nodes that share a bucket hang below the
 smallest of them, their root; every similar pair is below one root.
 
-Each root is compared with its children first.  Children that this leaves in different
-components form a signature tree: its nodes hold the OR of their members' shingle bitmaps and
-the range of their sizes.  The tree is traversed against itself, and two subtrees are left
-aside when even the largest overlap that their bitmaps allow is too small, or when they are
-linked already.  Pairs that remain are compared shingle by shingle.
+Each root is compared with one child after the other first.  Children that this leaves in
+different components form a signature tree: its nodes hold the OR of their members' shingle
+bitmaps and the range of their sizes.  The tree is traversed against itself, and two subtrees
+are left aside when even the largest overlap that their bitmaps allow is too small, or when they
+are linked already.  Pairs that remain are compared shingle by shingle in the same task, which
+returns no more links than it needs to join its components.
 
-A root may have any number of children: they are dealt into blocks of about ``BLOCK``, and two
-blocks meet in a task of their own, unless both lie inside one component.
+A root may have any number of children: they are dealt into blocks of at most about ``BLOCK``
+texts and ``BLOCK_SHINGLES`` shingles, and two blocks meet in a task of their own, unless both lie
+inside one component.
 
 Texts with fewer words than a shingle are one shingle; null and empty texts have none and are
 linked with nothing.  Equal rows are linked with each other if they have any words.
@@ -23,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from corpusmill.llm.hashing import mix, shingles, word_hashes
 from corpusmill.session import spread
 
 BLOCK = 2000
+BLOCK_SHINGLES = 1_000_000
 LEAF = 32
 
 
@@ -114,29 +116,29 @@ def _below_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"a": pairs[0], "b": pairs[1]})
 
 
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _similar(length: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yes = []
-            for x, y in zip(word_hashes(b["text_a"]), word_hashes(b["text_b"]), strict=True):
-                x, y = shingles(x, length), shingles(y, length)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                yes.append(100 * both >= percent * (len(x) + len(y) - both))
+            yes = [_alike(shingles(x, length), shingles(y, length), percent)
+                   for x, y in zip(word_hashes(b["text_a"]), word_hashes(b["text_b"]), strict=True)]
             yield pa.RecordBatch.from_pydict({"a": b["a"], "b": b["b"], "similar": pa.array(yes, pa.bool_())})
     return run
 
 
-def _bitmaps(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            maps = []
-            for w in word_hashes(b["text"]):
-                s = shingles(w, length)
-                bits = np.zeros(max(64, 1 << (2 * len(s)).bit_length()), bool)
-                bits[(s % np.uint64(len(bits))).astype(np.int64)] = True
-                maps.append(np.packbits(bits, bitorder="little").tobytes())
-            yield pa.RecordBatch.from_pydict({"node": b["node"], "bits": pa.array(maps, pa.binary())})
-    return run
+def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits for each set, wide enough for few shingles to share a bit."""
+    width = max(64, 1 << (16 * sum(map(len, sets)) // len(sets)).bit_length())
+    out = np.empty((len(sets), width // 64), np.uint64)
+    for row, items in zip(out, sets, strict=True):
+        bits = np.zeros(width, bool)
+        bits[(items % np.uint64(width)).astype(np.int64)] = True
+        row[:] = np.packbits(bits, bitorder="little").view(np.uint64)
+    return out
 
 
 class _Tree:
@@ -154,54 +156,33 @@ class _Tree:
         self.least, self.most, self.spare = sizes[lo:hi].min(), sizes[lo:hi].max(), spare[lo:hi].max()
 
 
-def _candidates(percent: int, links: int):
-    """Pairs of one pair of blocks that may be similar and lie in different components.
-
-    Once ``links`` pairs between two components are found they count as linked; ``skipped`` says
-    that pairs were left out on that ground.
-    """
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node").sort_values(["root", "n", "node"]).reset_index(drop=True)
-        width = min(map(len, rows.bits))
-        bits = np.stack([np.bitwise_or.reduce(np.frombuffer(x, np.uint8).reshape(-1, width), axis=0)
-                         for x in rows.bits]).view(np.uint64)
-        sizes, nodes = rows.n.to_numpy(), rows.node.to_numpy()
+def _tree_links(length: int, percent: int):
+    """Links that join the components of one pair of blocks."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("root", "ascending"), ("n", "ascending"), ("node", "ascending")])
+        sets = [shingles(w, length) for w in word_hashes(rows["text"].combine_chunks())]
+        bits, sizes, nodes = _bitmaps(sets), rows["n"].to_numpy(), rows["node"].to_numpy()
         spare = sizes - np.bitwise_count(bits).sum(axis=1).astype(np.int64)
-        parent = {r: r for r in rows.root}
-        found: dict[tuple[int, int], int] = {}
-        out, skipped = [], False
-
-        def top(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = x = parent[parent[x]]
-            return x
+        component = np.unique(rows["root"].to_numpy(), return_inverse=True)[1]
+        links: list[tuple[int, int]] = []
 
         def may(overlap, total):
             return overlap * (100 + percent) >= percent * total
 
         def leaves(p: _Tree, q: _Tree) -> None:
-            nonlocal skipped
             for i in range(p.lo, p.hi):
                 lo = max(q.lo, i + 1)
                 shared = np.bitwise_count(bits[lo:q.hi] & bits[i]).sum(axis=1).astype(np.int64)
                 most = np.minimum(np.minimum(sizes[lo:q.hi], sizes[i]), shared + np.minimum(spare[lo:q.hi], spare[i]))
                 for j in lo + np.flatnonzero(may(most, sizes[lo:q.hi] + sizes[i])):
-                    a, b = rows.root[i], rows.root[j]
-                    if a == b:
-                        continue
-                    x, y = sorted((top(a), top(b)))
-                    if x == y:
-                        skipped = True
-                        continue
-                    out.append((nodes[i], nodes[j]))
-                    found[x, y] = found.get((x, y), 0) + 1
-                    if found[x, y] >= links:
-                        parent[y] = x
-
-        stack = [(tree := _Tree(0, len(rows), sizes, bits, spare), tree)]
+                    if component[i] != component[j] and _alike(sets[i], sets[j], percent):
+                        links.append((nodes[i], nodes[j]))
+                        component[component == component[j]] = component[i]
+
+        stack = [(tree := _Tree(0, len(sets), sizes, bits, spare), tree)]
         while stack:
             p, q = stack.pop()
-            if rows.root[p.lo] == rows.root[q.hi - 1]:
+            if (component[p.lo:p.hi] == component[q.lo]).all() and (component[q.lo:q.hi] == component[q.lo]).all():
                 continue
             shared = int(np.bitwise_count(p.bits & q.bits).sum()) + min(p.spare, q.spare)
             if p is not q and not may(min(p.most, q.most, shared), p.least + q.least):
@@ -214,8 +195,8 @@ def _candidates(percent: int, links: int):
                 stack += [(k, q) for k in p.kids]
             else:
                 stack += [(p, k) for k in q.kids]
-        pairs = pd.DataFrame(out, columns=["a", "b"], dtype="int64")
-        return pairs.assign(family=rows.family[0], skipped=skipped)
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
     return run
 
 
@@ -238,46 +219,24 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
                       "signature-families")
     # The texts that may be compared are picked out once; all later joins move these few only.
     chosen = nodes.join(families.select("node").distinct(), "node")
-    paired = stored(texts.join(chosen, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "text"), "paired-texts")
-
-    def node_texts(wanted: DataFrame) -> DataFrame:
-        return paired.join(wanted.distinct(), "node")
-
-    def sized(pairs: DataFrame) -> DataFrame:
-        """The pairs whose sizes allow enough overlap."""
-        return pairs.join(nodes.select(F.col("node").alias("a"), F.col("n").alias("na")), "a").join(
-            nodes.select(F.col("node").alias("b"), F.col("n").alias("nb")), "b").filter(
-            100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b")
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        """The pairs with ``similar``, from the full sets."""
-        return stored(pairs.join(paired.toDF("a", "text_a"), "a").join(paired.toDF("b", "text_b"), "b")
-                      .select("a", "b", "text_a", "text_b")
-                      .mapInArrow(_similar(length, percent), "a long, b long, similar boolean"), "compared-pairs")
-
-    # Most children are linked with their first root; only those that are not need their other roots.
-    rooted = stored(sized(pairs), "sized-roots")
-    first = stored(rooted.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "first-roots")
-    links = compare(first).filter("similar").select("a", "b")
-    apart = _apart(rooted.join(first, ["a", "b"], "left_anti"), connected_components(links))
-    links = stored(links.unionByName(compare(stored(apart, "other-roots")).filter("similar").select("a", "b")), "shingle-links")
-    roots = connected_components(links)
-    per_pair = 1
-    while True:
-        split = stored(_split_families(families, roots), "split-families")
-        if split.isEmpty():
-            break
-        bits = node_texts(split.select("node")).mapInArrow(_bitmaps(length), "node long, bits binary")
-        found = stored(_block_pairs(split).join(nodes.select("node", "n"), "node").join(stored(bits, "bitmaps"), "node")
-                       .groupBy("family", "first", "second").applyInPandas(
-                           _candidates(percent, per_pair), "a long, b long, family long, skipped boolean"), "tree-pairs")
-        compared = compare(stored(sized(found.select("a", "b").distinct()), "tree-candidates"))
-        links = stored(links.unionByName(compared.filter("similar").select("a", "b")), "shingle-links")
-        roots = connected_components(links)
-        # Pairs left out because of a link that proved wrong are looked at again.
-        wrong = found.filter("skipped").join(compared.filter("similar"), ["a", "b"], "left_anti").select("family").distinct()
-        families = stored(families.join(wrong, "family", "left_semi"), "signature-families")
-        per_pair *= 4
+    paired = stored(texts.join(chosen, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "n", "text"), "paired-texts")
+    text_of = paired.select("node", "text")
+
+    # Most copies are linked with their first root, whatever their number; the trees need not join them.
+    sized = pairs.join(nodes.select(F.col("node").alias("a"), F.col("n").alias("na")), "a").join(
+        nodes.select(F.col("node").alias("b"), F.col("n").alias("nb")), "b").filter(
+        100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+    first = stored(sized.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "first-roots")
+    links = stored(first.join(text_of.toDF("a", "text_a"), "a").join(text_of.toDF("b", "text_b"), "b")
+                   .select("a", "b", "text_a", "text_b")
+                   .mapInArrow(_similar(length, percent), "a long, b long, similar boolean")
+                   .filter("similar").select("a", "b"), "root-links")
+
+    split = stored(_split_families(families, connected_components(links)).join(nodes.select("node", "n"), "node"),
+                   "split-families")
+    within = stored(_block_pairs(split).join(paired, "node").groupBy("family", "first", "second")
+                    .applyInArrow(_tree_links(length, percent), "a long, b long"), "tree-links")
+    roots = connected_components(links.unionByName(within))
 
     named = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = stored(named.filter("node is not null").groupBy("root").agg(F.min("id").alias("lowest")), "component-names")
@@ -296,12 +255,6 @@ def keep_representatives(docs: DataFrame, length: int = 5, percent: int = 80, id
     return with_row_key(docs, id_col, text_col).join(kept, ROW_KEY).dropDuplicates(ROW_KEY).drop(*ROW_KEY)
 
 
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose nodes lie in different components."""
-    return (pairs.join(roots.toDF("a", "ra"), "a", "left").join(roots.toDF("b", "rb"), "b", "left")
-            .filter(F.coalesce("ra", "a") != F.coalesce("rb", "b")).select("a", "b"))
-
-
 def _split_families(families: DataFrame, roots: DataFrame) -> DataFrame:
     """Members (family, node, root) of the families that lie in more than one component."""
     placed = families.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -314,13 +267,13 @@ def _block_pairs(members: DataFrame) -> DataFrame:
 
     Large components fill blocks of their own, small ones share blocks.
     """
-    large = members.groupBy("family", "root").count()
-    sized = members.join(large, ["family", "root"])
-    small = large.filter(F.col("count") < BLOCK).groupBy("family").agg(F.sum("count").alias("rest"))
-    sized = sized.join(small, "family", "left")
-    own = F.concat_ws(":", F.col("root"), F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / BLOCK)))
-    shared = F.concat_ws(":", F.lit("s"), F.pmod(F.xxhash64("root"), F.ceil(F.col("rest") / BLOCK)))
-    pure = F.col("count") >= BLOCK
+    weights = members.groupBy("family", "root").agg(
+        F.greatest(F.count("node") / BLOCK, F.sum("n") / BLOCK_SHINGLES).alias("weight"))
+    small = weights.filter("weight < 1").groupBy("family").agg(F.sum("weight").alias("rest"))
+    sized = members.join(weights, ["family", "root"]).join(small, "family", "left")
+    own = F.concat_ws(":", F.col("root"), F.pmod(F.xxhash64("node"), F.ceil("weight")))
+    shared = F.concat_ws(":", F.lit("s"), F.pmod(F.xxhash64("root"), F.ceil("rest")))
+    pure = F.col("weight") >= 1
     placed = sized.select("family", "node", "root", F.when(pure, own).otherwise(shared).alias("block"),
                           F.when(pure, F.col("root")).alias("pure"))
     blocks = placed.select("family", "block", "pure").distinct()
