@@ -56,16 +56,11 @@ def bucket_keys(items: np.ndarray, percent: int) -> np.ndarray:
     out = []
     for scheme, top in enumerate(tops, band):
         differing = 2 * top * (100 - percent) // (100 + percent)
-        buckets = np.uint64(differing + 1)
-        number = mix(items + np.uint64(scheme)) % buckets
-        order = np.argsort(number, kind="stable")
-        used, at = np.unique(number[order], return_index=True)
-        sums = np.add.reduceat(mix(items[order] ^ np.uint64(0x5851F42D4C957F2D)), at)
-        if len(used) <= differing:
-            # So many buckets are empty that two similar sets may share empty ones only.
-            empty = np.setdiff1d(np.arange(int(buckets), dtype=np.uint64), used)
-            used, sums = np.concatenate((used, empty)), np.concatenate((sums, np.zeros(len(empty), np.uint64)))
-        out.append(mix(mix(sums + used) + np.uint64(scheme)))
+        number = (mix(items + np.uint64(scheme)) % np.uint64(differing + 1)).astype(np.int64)
+        # Empty buckets count as well: two similar sets may share nothing else.
+        sums = np.zeros(differing + 1, np.uint64)
+        np.add.at(sums, number, mix(items ^ np.uint64(0x5851F42D4C957F2D)))
+        out.append(mix(mix(sums + np.arange(differing + 1, dtype=np.uint64)) + np.uint64(scheme)))
     return np.concatenate(out)
 
 
@@ -232,8 +227,8 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
                    .mapInArrow(_similar(length, percent), "a long, b long, similar boolean")
                    .filter("similar").select("a", "b"), "root-links")
 
-    split = stored(_split_families(families, connected_components(links)).join(nodes.select("node", "n"), "node"),
-                   "split-families")
+    split = stored(_split_families(families, connected_components(links)), "split-families")
+    split = stored(_needed(split, families, pairs, first).join(nodes.select("node", "n"), "node"), "tree-families")
     within = stored(_block_pairs(split).join(paired, "node").groupBy("family", "first", "second")
                     .applyInArrow(_tree_links(length, percent), "a long, b long"), "tree-links")
     roots = connected_components(links.unionByName(within))
@@ -262,6 +257,21 @@ def _split_families(families: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(several.select("family"), "family")
 
 
+def _needed(split: DataFrame, families: DataFrame, pairs: DataFrame, compared: DataFrame) -> DataFrame:
+    """Members of ``split`` without the families that can add no link.
+
+    These lie wholly inside the family of their root's own root, or are one pair that was compared.
+    """
+    above = pairs.groupBy(F.col("b").alias("family")).agg(F.min("a").alias("above"))
+    inside = families.select(F.col("family").alias("above"), "node", F.lit(True).alias("inside"))
+    known = compared.select(F.col("a").alias("family"), F.col("b").alias("node"), F.lit(True).alias("known"))
+    needed = (split.join(above, "family", "left").join(inside, ["above", "node"], "left")
+              .join(known, ["family", "node"], "left").groupBy("family")
+              .agg(F.count("node").alias("members"), F.count("inside").alias("inside"), F.count("known").alias("known"))
+              .filter("inside < members and (members > 2 or known = 0)"))
+    return split.join(needed.select("family"), "family", "left_semi")
+
+
 def _block_pairs(members: DataFrame) -> DataFrame:
     """Each member once for every pair of blocks that its block is part of.
 
