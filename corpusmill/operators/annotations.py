@@ -42,9 +42,7 @@ def filter_image_boxes(df: DataFrame, allowed: list[str]) -> DataFrame:
 
 def image_url_from_coco(url: Column, prefix: str) -> Column:
     """``prefix`` plus the part of ``url`` after its third ``/``."""
-    parts = F.split(url, "/", -1)
-    tail = F.when(F.size(parts) > 3, F.array_join(F.slice(parts, 4, 1_000_000), "/")).otherwise(F.lit(""))
-    return F.concat(F.lit(prefix), tail)
+    return F.concat(F.lit(prefix), F.regexp_extract(url, r"^(?:[^/]*/){3}([\s\S]*)$", 1))
 
 
 def coco_parts(coco: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -68,25 +68,45 @@ def prf(tp: Column, fp: Column, fn: Column) -> list[Column]:
     return [p.alias("precision"), r.alias("recall"), f.alias("f")]
 
 
-def per_label_counts(pairs: DataFrame) -> DataFrame:
-    """From ``(label, positive, predicted)`` rows: tp, fp, fn per label."""
-    return pairs.groupBy("label").agg(
-        F.count_if(F.col("positive") & F.col("predicted")).alias("tp"),
-        F.count_if(~F.col("positive") & F.col("predicted")).alias("fp"),
-        F.count_if(F.col("positive") & ~F.col("predicted")).alias("fn"))
+def count_by_score(rows: DataFrame, labels_col: str, scores_col: str) -> DataFrame:
+    """Rows with (``pos``) and without (``neg``) each label per score that they give it.
 
-
-def auc_per_label(pairs: DataFrame, buckets: int = 1024) -> DataFrame:
-    """Mann-Whitney AUC per label from ``(label, positive, score)`` rows.
-
-    Scores are first counted per (label, score).  The number of negatives below
-    each score is the running total of its score bucket's predecessors (a small
-    per-label table of bucket totals) plus the negatives below it inside its own
-    bucket, so no label's scores are ever ranked in a single task.  Ties count half.
+    Only labels that a row holds or scores are expanded.  All other rows score 0 without
+    holding the label; they are added as one count per label.
+    """
+    labels = F.array_compact(F.coalesce(F.col(labels_col), F.array().cast("array<string>")))
+    pairs = rows.select(labels.alias("held"), F.col(scores_col).alias("scores")).select(
+        F.explode(F.array_union("held", F.coalesce(F.map_keys("scores"), F.array().cast("array<string>")))).alias("label"),
+        "held", "scores").select(
+        "label", F.array_contains("held", F.col("label")).alias("positive"),
+        F.coalesce(F.try_element_at("scores", F.col("label")), F.lit(0.0)).cast("double").alias("score"))
+    seen = pairs.groupBy("label", "score").agg(F.count_if("positive").alias("pos"), F.count_if(~F.col("positive")).alias("neg"))
+    everything = rows.agg(F.count(F.lit(1)).alias("rows")).scalar()
+    others = seen.groupBy("label").agg(F.sum(F.col("pos") + F.col("neg")).alias("seen")).select(
+        "label", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("pos"), (everything - F.col("seen")).alias("neg"))
+    return seen.unionByName(others).groupBy("label", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+
+
+def per_label_counts(by_score: DataFrame, threshold: float) -> DataFrame:
+    """tp, fp and fn per label from :func:`count_by_score`, where scores from ``threshold`` on predict the label."""
+    predicted = F.col("score") >= threshold
+    return by_score.groupBy("label").agg(
+        F.sum(F.when(predicted, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(predicted, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(predicted, 0).otherwise(F.col("pos"))).alias("fn"))
+
+
+def auc_per_label(by_score: DataFrame, buckets_per_unit: int = 32) -> DataFrame:
+    """Mann-Whitney AUC per label from :func:`count_by_score`.
+
+    The number of negatives below each score is the running total of its score bucket's
+    predecessors (a small per-label table of bucket totals) plus the negatives below it inside
+    its own bucket, so no label's scores are ever ranked in a single task.  Buckets have equal
+    width in log-odds, because most scores of a classifier lie close to 0 or 1.  Ties count half.
     """
-    by_score = pairs.groupBy("label", "score").agg(F.count_if("positive").alias("pos"),
-                                                   F.count_if(~F.col("positive")).alias("neg"))
-    bucket = F.floor(F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0)) * (buckets - 1)).cast("int")
+    score = F.col("score")
+    bucket = (F.when(score <= 0, -1_000_000).when(score >= 1, 1_000_000)
+              .otherwise(F.floor(F.log(score / (1 - score)) * buckets_per_unit)).cast("int"))
     by_score = by_score.withColumn("bucket", bucket)
     totals = by_score.groupBy("label", "bucket").agg(F.sum("neg").alias("bucket_neg"))
     offsets = totals.withColumn(

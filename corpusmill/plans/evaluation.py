@@ -9,7 +9,7 @@ from corpusmill.operators import evaluate as E
 from corpusmill.operators.scoring import decode_categories as decode_expr
 from corpusmill.operators.scoring import map_entities as map_entities_expr
 from corpusmill.operators.scoring import span_texts, top_entry_smallest_key
-from corpusmill.plans.corpora import ENTITY_TYPES, build_entity_corpus, category_rows, label_vocabulary
+from corpusmill.plans.corpora import ENTITY_TYPES, build_entity_corpus, category_rows
 from corpusmill.plans.labelling import labelled_rows
 from corpusmill.sources.tables import read_table
 
@@ -122,16 +122,9 @@ def category_prf(spark: SparkSession, data_dir: str, run_id: int | None = None,
 
 def category_prf_of(rows: DataFrame, labels_col: str, cats_col: str, threshold: float = 0.5) -> DataFrame:
     """Per-label and summary P/R/F (and AUC) of ``cats`` scores against ``labels``."""
-    key_labels = rows.select(F.explode(F.map_keys(cats_col)).alias("labels"))
-    all_labels = label_vocabulary(rows.select(labels_col).unionByName(key_labels.select(F.array("labels").alias(labels_col))),
-                                  labels_col)
-    vocab = F.array(*[F.lit(v) for v in all_labels])
-    pairs = rows.select(F.explode(vocab).alias("label"), labels_col, cats_col).select(
-        "label", F.array_contains(labels_col, F.col("label")).alias("positive"),
-        F.coalesce(F.try_element_at(cats_col, F.col("label")), F.lit(0.0)).alias("score"))
-    pairs = pairs.withColumn("predicted", F.col("score") >= threshold).persist()
-    counts = E.per_label_counts(pairs)
-    auc = E.auc_per_label(pairs)
+    by_score = E.count_by_score(rows, labels_col, cats_col)
+    counts = E.per_label_counts(by_score, threshold)
+    auc = E.auc_per_label(by_score)
     per_label = counts.join(auc, "label", "left").select("label", "tp", "fp", "fn",
                                                          *E.prf(F.col("tp"), F.col("fp"), F.col("fn")), "auc")
     micro = counts.agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn")).select(
