@@ -72,12 +72,17 @@ def _chunk(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     yield from np.split(hashes, np.searchsorted(starts, offsets[1:-1]))
 
 
-def shingles(words: np.ndarray, length: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``length`` words; a shorter text is one run."""
+def word_runs(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` words, in text order; a shorter text is one run."""
     if not len(words):
         return words
     length = min(length, len(words))
     out = np.full(len(words) - length + 1, length, np.uint64)
     for k in range(length):
         out = mix(out * np.uint64(_BASE) + words[k:len(words) - length + 1 + k])
-    return np.unique(out)
+    return out
+
+
+def shingles(words: np.ndarray, length: int) -> np.ndarray:
+    """Sorted distinct hashes of the runs of ``length`` words."""
+    return np.unique(word_runs(words, length))

@@ -1,9 +1,10 @@
 """Links texts whose sets of word shingles overlap, with signature trees.
 
-Equal shingle sets are one node.  Which nodes can meet at all is found by pigeonhole: two
-sets that are similar enough differ in at most D shingles, so if both are dealt into D + 1
-buckets by hash, one bucket is the same in both.  Nodes that share a bucket hang below the
-smallest of them, their root; every similar pair is below one root.
+Equal shingle sets are one node.  Which nodes can meet at all is found by their rarest
+shingles: sort every set by one order, and two sets that are similar enough share a shingle among
+the first few of each.  Nodes that share one hang below the smallest of them, their root; every
+similar pair is below one root.  Passages that many texts hold are frequent, come last in that
+order and bring few texts together.
 
 Each root is compared with one child after the other first.  Children that this leaves in
 different components form a signature tree: its nodes hold the OR of their members' shingle
@@ -31,37 +32,43 @@ from pyspark.sql import functions as F
 
 from corpusmill.llm.columns import ROW_KEY, documents, stored, with_row_key
 from corpusmill.llm.components import connected_components
-from corpusmill.llm.hashing import mix, shingles, word_hashes
+from corpusmill.llm.hashing import mix, shingles, word_hashes, word_runs
 from corpusmill.session import spread
 
 BLOCK = 2000
 BLOCK_SHINGLES = 1_000_000
 LEAF = 32
+SLOTS = 1 << 20
 
 
-def _bands(size: int, percent: int) -> tuple[int, int, int]:
-    """Number of the size band of ``size``, and the largest sizes of that band and the next.
+def _levels(texts: DataFrame, length: int) -> np.ndarray:
+    """How frequent shingles are, in half powers of two, for each of ``SLOTS`` slots of their hashes.
 
-    Sets of similar size lie in the same band or in neighbouring ones.
+    The table has the same size for any number of texts.
     """
-    band, low = 0, 1
-    while (after := low * 100 // percent + 1) <= size:
-        band, low = band + 1, after
-    return band, after - 1, after * 100 // percent
-
-
-def bucket_keys(items: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the buckets of a set, for its own size band and for the next one."""
-    band, *tops = _bands(len(items), percent)
-    out = []
-    for scheme, top in enumerate(tops, band):
-        differing = 2 * top * (100 - percent) // (100 + percent)
-        number = (mix(items + np.uint64(scheme)) % np.uint64(differing + 1)).astype(np.int64)
-        # Empty buckets count as well: two similar sets may share nothing else.
-        sums = np.zeros(differing + 1, np.uint64)
-        np.add.at(sums, number, mix(items ^ np.uint64(0x5851F42D4C957F2D)))
-        out.append(mix(mix(sums + np.arange(differing + 1, dtype=np.uint64)) + np.uint64(scheme)))
-    return np.concatenate(out)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for b in batches:
+            for w in word_hashes(b["text"]):
+                np.add.at(counts, _slots(word_runs(w, length)), 1)
+        used = np.flatnonzero(counts)
+        for part in np.array_split(used, len(used) // 10_000 + 1):
+            yield pa.RecordBatch.from_pydict({"slot": part, "n": counts[part]})
+
+    totals = texts.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    levels = np.zeros(SLOTS, np.uint8)
+    levels[totals["slot"].to_numpy()] = (2 * np.log2(totals["n"].to_numpy())).astype(np.uint8)
+    return levels
+
+
+def _slots(items: np.ndarray) -> np.ndarray:
+    return (items % np.uint64(SLOTS)).astype(np.int64)
+
+
+def rarest(items: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """As many of the rarest shingles of a set as it takes to share one with every similar set."""
+    order = np.argsort(levels[_slots(items)], kind="stable")
+    return items[order[:len(items) * (100 - percent) // 100 + 1]]
 
 
 def _identity(items: np.ndarray) -> int:
@@ -79,14 +86,16 @@ def _nodes(length: int):
     return run
 
 
-def _keys(length: int, percent: int):
+def _keys(length: int, percent: int, levels: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for b in batches:
             keys, nodes = [], {}
             for w in word_hashes(b["text"]):
                 s = shingles(w, length)
-                if len(s) and (node := _identity(s)) not in nodes:
-                    keys.append(bucket_keys(s, percent))
+                if len(s) and (node := _identity(s)) not in seen:
+                    seen.add(node)
+                    keys.append(rarest(s, levels, percent))
                     nodes[node] = len(keys[-1])
             if keys:
                 yield pa.RecordBatch.from_pydict({
@@ -204,7 +213,7 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = stored(texts.mapInArrow(_nodes(length), f"_k1 long, _k2 long, id {id_type}, n_shingles long, node long"),
                   "shingle-sets")
-    keys = texts.select("text").mapInArrow(_keys(length, percent), "key long, node long")
+    keys = texts.select("text").mapInArrow(_keys(length, percent, _levels(texts, length)), "key long, node long")
     pairs = stored(keys.repartition("key").sortWithinPartitions("key", "node")
                    .mapInArrow(_below_roots, "a long, b long").distinct(), "signature-roots")
     nodes = stored(rows.filter("node is not null").groupBy("node").agg(
