@@ -11,7 +11,8 @@ different components form a signature tree: its nodes hold the OR of their membe
 bitmaps and the range of their sizes.  The tree is traversed against itself, and two subtrees
 are left aside when even the largest overlap that their bitmaps allow is too small, or when they
 are linked already.  Pairs that remain are compared shingle by shingle in the same task, which
-returns no more links than it needs to join its components.
+returns no more links than it needs to join its components.  Bitmaps are sent around first, and
+texts only for those that the bitmaps leave.
 
 A root may have any number of children: they are dealt into blocks of at most about ``BLOCK``
 texts and ``BLOCK_SHINGLES`` shingles, and two blocks meet in a task of their own, unless both lie
@@ -134,15 +135,27 @@ def _similar(length: int, percent: int):
     return run
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of bits for each set, wide enough for few shingles to share a bit."""
-    width = max(64, 1 << (16 * sum(map(len, sets)) // len(sets)).bit_length())
-    out = np.empty((len(sets), width // 64), np.uint64)
-    for row, items in zip(out, sets, strict=True):
-        bits = np.zeros(width, bool)
-        bits[(items % np.uint64(width)).astype(np.int64)] = True
-        row[:] = np.packbits(bits, bitorder="little").view(np.uint64)
-    return out
+def _bitmap(items: np.ndarray) -> bytes:
+    """The set as bits, at least two for each shingle."""
+    width = max(64, 1 << (2 * len(items) - 1).bit_length())
+    bits = np.zeros(width, bool)
+    bits[(items % np.uint64(width)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _signatures(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({
+                "node": b["node"], "n": b["n"],
+                "bits": pa.array((_bitmap(shingles(w, length)) for w in word_hashes(b["text"])), pa.binary())})
+    return run
+
+
+def _same_width(bitmaps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows, the wider ones folded to the width of the narrowest."""
+    width = min(map(len, bitmaps)) // 8
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(x, np.uint64).reshape(-1, width), axis=0) for x in bitmaps])
 
 
 class _Tree:
@@ -160,45 +173,68 @@ class _Tree:
         self.least, self.most, self.spare = sizes[lo:hi].min(), sizes[lo:hi].max(), spare[lo:hi].max()
 
 
-def _tree_links(length: int, percent: int):
-    """Links that join the components of one pair of blocks."""
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("root", "ascending"), ("n", "ascending"), ("node", "ascending")])
-        sets = [shingles(w, length) for w in word_hashes(rows["text"].combine_chunks())]
-        bits, sizes, nodes = _bitmaps(sets), rows["n"].to_numpy(), rows["node"].to_numpy()
-        spare = sizes - np.bitwise_count(bits).sum(axis=1).astype(np.int64)
-        component = np.unique(rows["root"].to_numpy(), return_inverse=True)[1]
-        links: list[tuple[int, int]] = []
+def _meetings(rows: pa.Table, component: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows that may be similar to others and lie in different components: one, and an array of its partners.
 
-        def may(overlap, total):
-            return overlap * (100 + percent) >= percent * total
+    ``rows`` are sorted by component and size.  The caller may join components on the way.
+    """
+    bits, sizes = _same_width(rows["bits"].to_pylist()), rows["n"].to_numpy()
+    spare = sizes - np.bitwise_count(bits).sum(axis=1).astype(np.int64)
+
+    def may(overlap, total):
+        return overlap * (100 + percent) >= percent * total
 
-        def leaves(p: _Tree, q: _Tree) -> None:
+    stack = [(tree := _Tree(0, len(sizes), sizes, bits, spare), tree)]
+    while stack:
+        p, q = stack.pop()
+        if (component[p.lo:p.hi] == component[q.lo]).all() and (component[q.lo:q.hi] == component[q.lo]).all():
+            continue
+        shared = int(np.bitwise_count(p.bits & q.bits).sum()) + min(p.spare, q.spare)
+        if p is not q and not may(min(p.most, q.most, shared), p.least + q.least):
+            continue
+        if not p.kids and not q.kids:
             for i in range(p.lo, p.hi):
                 lo = max(q.lo, i + 1)
-                shared = np.bitwise_count(bits[lo:q.hi] & bits[i]).sum(axis=1).astype(np.int64)
-                most = np.minimum(np.minimum(sizes[lo:q.hi], sizes[i]), shared + np.minimum(spare[lo:q.hi], spare[i]))
-                for j in lo + np.flatnonzero(may(most, sizes[lo:q.hi] + sizes[i])):
-                    if component[i] != component[j] and _alike(sets[i], sets[j], percent):
-                        links.append((nodes[i], nodes[j]))
-                        component[component == component[j]] = component[i]
-
-        stack = [(tree := _Tree(0, len(sets), sizes, bits, spare), tree)]
-        while stack:
-            p, q = stack.pop()
-            if (component[p.lo:p.hi] == component[q.lo]).all() and (component[q.lo:q.hi] == component[q.lo]).all():
-                continue
-            shared = int(np.bitwise_count(p.bits & q.bits).sum()) + min(p.spare, q.spare)
-            if p is not q and not may(min(p.most, q.most, shared), p.least + q.least):
-                continue
-            if not p.kids and not q.kids:
-                leaves(p, q)
-            elif p is q:
-                stack += [(p.kids[0], p.kids[0]), (p.kids[0], p.kids[1]), (p.kids[1], p.kids[1])]
-            elif p.kids and (not q.kids or p.hi - p.lo >= q.hi - q.lo):
-                stack += [(k, q) for k in p.kids]
-            else:
-                stack += [(p, k) for k in q.kids]
+                both = np.bitwise_count(bits[lo:q.hi] & bits[i]).sum(axis=1).astype(np.int64)
+                most = np.minimum(np.minimum(sizes[lo:q.hi], sizes[i]), both + np.minimum(spare[lo:q.hi], spare[i]))
+                yes = may(most, sizes[lo:q.hi] + sizes[i]) & (component[lo:q.hi] != component[i])
+                if yes.any():
+                    yield i, lo + np.flatnonzero(yes)
+        elif p is q:
+            stack += [(p.kids[0], p.kids[0]), (p.kids[0], p.kids[1]), (p.kids[1], p.kids[1])]
+        elif p.kids and (not q.kids or p.hi - p.lo >= q.hi - q.lo):
+            stack += [(k, q) for k in p.kids]
+        else:
+            stack += [(p, k) for k in q.kids]
+
+
+def _by_component(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    rows = rows.sort_by([("root", "ascending"), ("n", "ascending"), ("node", "ascending")])
+    return rows, np.unique(rows["root"].to_numpy(), return_inverse=True)[1]
+
+
+def _possible(percent: int):
+    """The members of one pair of blocks whose bitmaps allow a link to another component."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows, component = _by_component(rows)
+        found = np.zeros(len(rows), bool)
+        for i, partners in _meetings(rows, component, percent):
+            found[i] = found[partners] = True
+        return rows.filter(pa.array(found)).select(["family", "first", "second", "node", "root", "n", "bits"])
+    return run
+
+
+def _tree_links(length: int, percent: int):
+    """Links that join the components of one pair of blocks."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows, component = _by_component(rows)
+        sets, nodes = [shingles(w, length) for w in word_hashes(rows["text"].combine_chunks())], rows["node"].to_numpy()
+        links: list[tuple[int, int]] = []
+        for i, partners in _meetings(rows, component, percent):
+            for j in partners:
+                if component[i] != component[j] and _alike(sets[i], sets[j], percent):
+                    links.append((nodes[i], nodes[j]))
+                    component[component == component[j]] = component[i]
         ends = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
     return run
@@ -237,8 +273,14 @@ def link_similar(docs: DataFrame, length: int = 5, percent: int = 80, id_col: st
                    .filter("similar").select("a", "b"), "root-links")
 
     split = stored(_split_families(families, connected_components(links)), "split-families")
-    split = stored(_needed(split, families, pairs, first).join(nodes.select("node", "n"), "node"), "tree-families")
-    within = stored(_block_pairs(split).join(paired, "node").groupBy("family", "first", "second")
+    split = stored(_needed(split, families, pairs, first), "tree-families")
+    signatures = stored(paired.mapInArrow(_signatures(length), "node long, n long, bits binary"), "signatures")
+    blocks = ["family", "first", "second"]
+    possible = stored(
+        _block_pairs(split.join(nodes.select("node", "n"), "node")).join(signatures, "node").groupBy(*blocks).applyInArrow(
+            _possible(percent), "family long, first string, second string, node long, root long, n long, bits binary"),
+        "possible-links")
+    within = stored(possible.join(text_of, "node").groupBy(*blocks)
                     .applyInArrow(_tree_links(length, percent), "a long, b long"), "tree-links")
     roots = connected_components(links.unionByName(within))
 
