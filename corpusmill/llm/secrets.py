@@ -3,7 +3,8 @@
 Assignments of passwords and tokens, access keys and long hexadecimal strings are found by
 their form.  Other strings of letters and digits are encoded with a public byte-pair
 vocabulary: words and names take few tokens, random strings take one for every one or two
-characters.  Digests, UUIDs, numbers and links are known identifiers, not secrets.
+characters.  They are found inside links, paths and names too, and each part of a dotted token by
+itself.  Digests, UUIDs and numbers are known identifiers, not secrets.
 
 Null and empty texts hold none.  Every row is searched by itself.
 """
@@ -28,13 +29,17 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
-CANDIDATE = re.compile(r"(?<![\w+/=.-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![\w+/=.@-])")
-#: Digests of the usual lengths, UUIDs, and dated or numbered names made of words.
-IDENTIFIER = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-                        r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-                        r"|/.*|(?:[A-Za-z]{2,}|[0-9]+)(?:[/_=-]+(?:[A-Za-z]{2,}|[0-9]+))+)")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{14,}={0,2}")
+#: Parts of a candidate with the marks behind them; very long ones are encoded in slices.
+PART = re.compile(r"([A-Za-z0-9]{1,200})[+/_=-]*")
+#: Digests of the usual lengths and UUIDs.
+IDENTIFIER = re.compile(r"(?<![A-Za-z0-9+/_=-])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
+                        r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![A-Za-z0-9+/_=-])")
+MIN_RANDOM = 16
 #: Random strings have fewer characters to a token.
 MAX_RATIO = 2.0
+#: Short parts next to a random one belong to it unless they miss the ratio by more characters than this.
+SLACK = 2
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -44,18 +49,56 @@ def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _excess(part: re.Match, encoding: tiktoken.Encoding) -> float:
+    """Characters that a part is short of the ratio of words; positive for random ones."""
+    text = part[1]
+    tokens = len(encoding.encode_ordinary(text))
+    if text.isalpha() and text.isupper():
+        tokens = min(tokens, len(encoding.encode_ordinary(text.lower())))
+    excess = MAX_RATIO * tokens - len(part[0])
+    return min(excess, 0) if text.isdigit() else excess
+
+
+def _random_spans(candidate: str, encoding: tiktoken.Encoding) -> Iterator[tuple[int, int]]:
+    """Places of the random stretches of a candidate, which may have words and numbers around them."""
+    parts = list(PART.finditer(candidate))
+    excess = [_excess(p, encoding) for p in parts]
+    ranges = [(0, len(parts))]
+    while ranges:
+        lo, hi = ranges.pop()
+        best, first, last, total, start = 0.0, lo, lo, 0.0, lo
+        for i in range(lo, hi):
+            if total <= 0:
+                total, start = 0.0, i
+            total += excess[i]
+            if total > best:
+                best, first, last = total, start, i + 1
+        if not best:
+            continue
+        while first > lo and excess[first - 1] >= -SLACK:
+            first -= 1
+        while last < hi and excess[last] >= -SLACK:
+            last += 1
+        begin = parts[first].start() if first else 0
+        end = parts[last - 1].end(1) if last < len(parts) else len(candidate)
+        if end - begin >= MIN_RANDOM:
+            yield begin, end
+        ranges += [(lo, first), (last, hi)]
+
+
 def find_secrets(text: str | None, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
     """(start, end, kind) in order of start, then kind as in ``KINDS``; ends are exclusive."""
     text = text or ""
     spans = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
-    known = list(spans)
-    for m in CANDIDATE.finditer(text):
-        if IDENTIFIER.fullmatch(m[0]) or any(s < m.end() and m.start() < e for s, e, _ in known):
-            continue
-        if len(m[0]) < MAX_RATIO * len(encoding.encode_ordinary(m[0])):
-            spans.append((m.start(), m.end(), 3))
+    rest, at = [], 0
+    for start, end in sorted([(s, e) for s, e, _ in spans] + [m.span() for m in IDENTIFIER.finditer(text)]):
+        if end > at:
+            rest += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    for m in CANDIDATE.finditer("".join([*rest, text[at:]])):
+        spans += [(m.start() + s, m.start() + e, 3) for s, e in _random_spans(m[0], encoding)]
     return [(s, e, KINDS[k]) for s, e, k in sorted(spans, key=lambda x: (x[0], x[2]))]
 
 
