@@ -5,12 +5,12 @@ arcs for the words seen after it, and a failure arc to the state without history
 falls with the number of times the word was seen.  That state has an arc for every known word,
 and one for any other.  A text is traversed once from left to right.
 
-Words are counted over all training texts.  Arcs between words are kept for words that make up
-at least ``FREQUENT`` of the text, of which there can be at most ``1 / FREQUENT``.  The
-probabilities of a state add up to 1 at most.
+Words and pairs of neighbouring words are counted over all training texts, whatever their number.
+The probabilities of a state add up to 1 at most.
 
-The model is never gathered.  Texts are stored in blocks, each block asks for the counts of the
-words and word pairs that it contains, and meets them in one task.
+The model is never gathered.  Texts are stored in blocks.  Each block sends the hashes of its words
+and pairs with their counts to buckets by hash, where they are added up, and gets back the totals of
+those that other blocks have too.
 
 Texts are lower-cased in ASCII; words are split at ASCII white space and each text ends with an
 end token.  Null and empty texts hold that token alone.  Equal rows are scored each, and all
@@ -24,19 +24,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from corpusmill.llm.columns import documents, stored
-from corpusmill.llm.hashing import word_hashes
+from corpusmill.llm.hashing import word_hashes, word_runs
 from corpusmill.session import spread
 
-FREQUENT = 1e-5
 #: Occurrences of a word that weigh as much as what is known of words in general.
 PRIOR = 1000.0
 BLOCK_ROWS = 3000
 BASE_WEIGHT = 0.1
-END = np.uint64(1)
+#: A bucket holds about as many keys as so many blocks, at any input size.
+BLOCKS_PER_BUCKET = 2
+MIN_BUCKETS = 64
+END = np.uint64(2)
+ONE = np.uint64(1)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,72 +55,85 @@ def _by_block(b: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
             yield int(block[lo]), b.slice(lo, hi - lo)
 
 
-def _counted(keys: np.ndarray, weights: np.ndarray, block: int) -> pa.RecordBatch:
-    used, at = np.unique(keys, return_inverse=True)
-    counts = np.bincount(at, weights, len(used)).astype(np.int64)
-    return pa.RecordBatch.from_pydict({"key": used.view(np.int64), "block": np.full(len(used), block), "n": counts})
+def _keys(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the words, which are even, of the pairs, which are odd, and the places of the pairs' last words."""
+    inside = np.ones(len(tokens), bool)
+    inside[np.cumsum(sizes) - sizes] = False
+    last = np.flatnonzero(inside)
+    pairs = word_runs(tokens, 2)[last - 1] if len(last) else tokens[:0]
+    return tokens & ~ONE, pairs | ONE, last
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of a block with its number in the training texts there, which may be 0."""
-    for b in batches:
-        for block, rows in _by_block(b):
-            tokens, sizes = _tokens(rows["text"])
-            yield _counted(tokens, np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), sizes), block)
+def _counted(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Tokens of each text, sorted keys, their numbers in the training texts, which may be 0, and where each key stands."""
+    tokens, sizes = _tokens(batch["text"])
+    words, pairs, last = _keys(tokens, sizes)
+    training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), sizes)
+    keys, at = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+    counts = np.bincount(at, np.concatenate((training, training[last])), len(keys)).astype(np.int64)
+    return sizes, keys, counts, at, last
 
 
-def _pairs(tokens: np.ndarray, sizes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """For each token the code of the frequent pair that it ends, or -1."""
-    at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-    at = np.where(frequent[at] == tokens, at, -1)
-    before = np.concatenate(([-1], at[:-1]))
-    before[np.cumsum(sizes)[:-1]] = -1
-    return np.where((at >= 0) & (before >= 0), before * len(frequent) + at, -1)
+def _packed(keys: np.ndarray) -> bytes:
+    """Differences of sorted keys, with equal bytes of all next to each other, so that they compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _count_pairs(frequent: np.ndarray):
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(),
+                     dtype=np.uint64)
+
+
+def _count(buckets: int):
+    """Keys and counts of every block, cut into ranges of keys."""
+    edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for block, rows in _by_block(b):
-                tokens, sizes = _tokens(rows["text"])
-                pairs = _pairs(tokens, sizes, frequent)
-                training = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), sizes)
-                yield _counted(pairs[pairs >= 0].astype(np.int64), training[pairs >= 0], block)
+                _, keys, counts, *_ = _counted(rows)
+                cuts = [0, *np.searchsorted(keys, edges), len(keys)]
+                out = [(k, block, _packed(keys[lo:hi]), counts[lo:hi].tobytes())
+                       for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if hi > lo]
+                yield pa.RecordBatch.from_pydict(dict(zip(("bucket", "block", "keys", "counts"), zip(*out, strict=True),
+                                                          strict=True)))
     return run
 
 
-
-def _score(frequent: np.ndarray, context: np.ndarray, n: int, v: int):
-    """Scores one block with the counts that it asked for.
-
-    ``context`` has how often each frequent word occurs in the training texts.
-    """
+def _add_up(bucket: pa.Table) -> pa.Table:
+    """For each block the totals of the keys that it shares; the first row has the numbers of training words."""
+    parts = [_unpacked(k) for k in bucket["keys"].to_pylist()]
+    keys, at, blocks = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    totals = np.bincount(at, np.frombuffer(b"".join(bucket["counts"].to_pylist()), np.int64), len(keys)).astype(np.int64)
+    words = totals[keys & ONE == 0]
+    out_keys, out_totals = [], []
+    for places in np.split(at, np.cumsum([len(p) for p in parts])[:-1]):
+        shared = places[blocks[places] > 1]
+        out_keys.append(_packed(keys[shared]))
+        out_totals.append(totals[shared].tobytes())
+    rest = [0] * (len(parts) - 1)
+    return pa.table({"block": bucket["block"], "keys": pa.array(out_keys, pa.binary()),
+                     "totals": pa.array(out_totals, pa.binary()), "tokens": [int(words.sum()), *rest],
+                     "words": [int((words > 0).sum()), *rest]})
+
+
+def _score(n: int, v: int):
+    """Scores one block with its own counts and the totals of what it shares with others."""
     def run(rows: pa.Table, model: pa.Table) -> pa.Table:
-        kind, keys, totals = (model[c].to_numpy() for c in ("pair", "key", "total"))
-        words = np.argsort(keys[~kind].view(np.uint64))
-        word_keys, word_totals = keys[~kind].view(np.uint64)[words], totals[~kind][words]
-        order = np.argsort(keys[kind])
-        pair_keys, pair_totals = np.append(keys[kind][order], np.iinfo(np.int64).max), np.append(totals[kind][order], 0)
-        out = []
-        for b in rows.combine_chunks().to_batches(max_chunksize=200):
-            tokens, sizes = _tokens(b["text"])
-            first = np.cumsum(sizes) - sizes
-            count = word_totals[np.searchsorted(word_keys, tokens)].astype(float)
-            base = np.log10((count + BASE_WEIGHT) / (n + BASE_WEIGHT * (v + 1)))
-            pairs = _pairs(tokens, sizes, frequent)
-            at = np.searchsorted(pair_keys, pairs)
-            seen = np.where((pairs >= 0) & (pair_keys[at] == pairs), pair_totals[at], 0)
-            # The state before each token: a frequent word, or the one without history.
-            here = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-            state = np.concatenate(([-1], np.where(frequent[here] == tokens, here, -1)[:-1]))
-            state[first] = -1
-            p = np.where(state >= 0, (seen + PRIOR * 10**base) / (context[state] + PRIOR), 10**base)
-            out.append(pa.table({
-                "doc_id": b["doc_id"], "held_out": b["held_out"], "n_tokens": sizes,
-                "n_known": np.add.reduceat((count > 0).astype(np.int64), first),
-                "train_tokens": np.full(len(sizes), n), "base_score": np.add.reduceat(base, first),
-                "score": np.add.reduceat(np.log10(p), first)}))
-        return pa.concat_tables(out)
+        batch = pa.RecordBatch.from_arrays([rows[c].combine_chunks() for c in rows.column_names], rows.column_names)
+        sizes, keys, totals, at, last = _counted(batch)
+        for shared, total in zip(model["keys"].to_pylist(), model["totals"].to_pylist(), strict=True):
+            totals[np.searchsorted(keys, _unpacked(shared))] = np.frombuffer(total, np.int64)
+        first = np.cumsum(sizes) - sizes
+        count, seen = np.split(totals[at].astype(float), [int(sizes.sum())])
+        base = np.log10((count + BASE_WEIGHT) / (n + BASE_WEIGHT * (v + 1)))
+        score = base.copy()
+        score[last] = np.log10((seen + PRIOR * 10**base[last]) / (count[last - 1] + PRIOR))
+        return pa.table({
+            "doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": sizes,
+            "n_known": np.add.reduceat((count > 0).astype(np.int64), first),
+            "train_tokens": np.full(len(sizes), n), "base_score": np.add.reduceat(base, first),
+            "score": np.add.reduceat(score, first)})
     return run
 
 
@@ -135,25 +150,13 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     block = F.shiftright(number, 33) * (1 << 20) + F.floor(number.bitwiseAND(F.lit((1 << 33) - 1)) / BLOCK_ROWS)
     texts = stored(spread(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), held_out.alias("held_out")))
                    .withColumn("block", block.cast("long")), "text-blocks")
-    row = "key long, block long, n long"
-
-    def totals(counted: DataFrame, name: str) -> DataFrame:
-        return stored(counted.withColumn("total", F.sum("n").over(W.partitionBy("key")))
-                      .withColumn("first", F.row_number().over(W.partitionBy("key").orderBy("block")) == 1).drop("n"), name)
-
-    words = totals(texts.mapInArrow(_count_words, row), "word-counts")
-    n, v = words.filter("first and total > 0").agg(F.sum("total"), F.count("*")).first()
-    n, v = n or 1, v or 0
-    common = words.filter(F.col("first") & (F.col("total") >= max(FREQUENT * n, 2))).select("key", "total").toPandas()
-    frequent = np.sort(np.append(common["key"].to_numpy(np.int64).view(np.uint64), np.uint64(0)))
-    pairs = totals(texts.mapInArrow(_count_pairs(frequent), row), "pair-counts").filter("total > 0")
-
-    context = np.zeros(len(frequent))
-    context[np.searchsorted(frequent, common["key"].to_numpy(np.int64).view(np.uint64))] = common["total"]
-    model = words.select("block", F.lit(False).alias("pair"), "key", "total").unionByName(
-        pairs.select("block", F.lit(True).alias("pair"), "key", "total"))
-    score = _score(frequent, context, n, v)
-    return texts.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
+    buckets = max(MIN_BUCKETS, texts.select("block").distinct().count() // BLOCKS_PER_BUCKET)
+    counts = texts.mapInArrow(_count(buckets), "bucket long, block long, keys binary, counts binary")
+    model = stored(counts.groupBy("bucket").applyInArrow(
+        _add_up, "block long, keys binary, totals binary, tokens long, words long"), "word-and-pair-totals")
+    n, v = model.agg(F.sum("tokens"), F.sum("words")).first()
+    score = _score(n or 1, v or 0)
+    return texts.groupBy("block").cogroup(model.select("block", "keys", "totals").groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
 
