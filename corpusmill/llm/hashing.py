@@ -86,3 +86,11 @@ def word_runs(words: np.ndarray, length: int) -> np.ndarray:
 def shingles(words: np.ndarray, length: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``length`` words."""
     return np.unique(word_runs(words, length))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte spans ``[start, end)``; equal words have equal hashes wherever they stand."""
+    size = len(data)
+    power, inverse = _powers(1 << (size - 1).bit_length() if size > CHUNK_BYTES else CHUNK_BYTES)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_byte_values()[data] * power[:size], dtype=np.uint64)))
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
