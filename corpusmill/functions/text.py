@@ -6,6 +6,8 @@ generation with no Python round trip.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -95,6 +97,11 @@ def is_missing_text(c: str | Column) -> Column:
     return col_of(c).isNull() | col_of(c).isin(MISSING_VALUES)
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def json_object(c: Column) -> Column:
     """The JSON object that makes up the whole of ``c`` as a variant, null for anything else.
 
@@ -102,5 +109,5 @@ def json_object(c: Column) -> Column:
     elements of an array, where it can be nothing but one value.
     """
     both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("\n,0]"))), "$", "array<variant>")
-    first = F.when(F.size(both) == 2, F.get(both, F.lit(0)))
-    return F.when(F.schema_of_variant(first).startswith("OBJECT"), first)
+    return bind(both, lambda pair: bind(F.when(F.size(pair) == 2, F.get(pair, 0)), lambda first: F.when(
+        F.schema_of_variant(first).startswith("OBJECT"), first)))

@@ -4,14 +4,9 @@ Tokens are maximal runs of word characters or single other non-space
 characters.  Offsets are character positions in the original text, so a span
 ``[start, end)`` always slices back to the matched text.
 
-Phrase matching comes in two forms:
-
-* ``match_own_phrases`` - each row carries its own short phrase lists (ground
-  truth); matching runs as array functions inside the row, with no shuffle.
-* ``match_phrase_table`` - a shared phrase table of any size (patterns or a
-  learned dictionary).  Phrases join document tokens on their first token, the
-  remaining tokens are verified by a join on (document, position), and overlaps
-  are resolved per document.
+``match_own_phrases`` finds phrases that each row carries itself (ground truth) with
+array functions inside the row; ``corpusmill.operators.phrases`` finds those of a
+shared dictionary.
 
 Overlaps resolve greedily: the longer span wins, then the earlier start, then the
 smaller label; a span that loses blocks nothing.
@@ -28,7 +23,6 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from corpusmill.functions.text import tokens
-from corpusmill.session import checkpoint_root
 
 SENTENCE_END = (".", "!", "?")
 
@@ -36,7 +30,7 @@ SENTENCE_END = (".", "!", "?")
 # Token pattern for Python's ``re``: ``\w`` is a Unicode letter, number or
 # underscore and ``\s`` covers Unicode white space and U+001C to U+001F, the same
 # classes as ``TOKEN_PATTERN`` on the JVM side.
-_TOKEN_RE = re.compile(r"\w+|[^\w\s]")
+TOKEN_RE = re.compile(r"\w+|[^\w\s]")
 OFFSET_TYPE = ArrayType(StructType([
     StructField("token", StringType()), StructField("start", IntegerType()),
     StructField("end", IntegerType()), StructField("sentence", IntegerType()),
@@ -50,7 +44,7 @@ def offsets_of(text: str | None) -> list[dict] | None:
         return None
     out = []
     sentence = 0
-    for m in _TOKEN_RE.finditer(text):
+    for m in TOKEN_RE.finditer(text):
         tok = m.group()
         out.append({"token": tok, "start": m.start(), "end": m.end(), "sentence": sentence})
         if tok in SENTENCE_END:
@@ -97,8 +91,11 @@ def resolve_overlaps(spans: Column) -> Column:
 
 
 def phrase_tokens(phrase: Column) -> Column:
-    """Lower-cased tokens of a phrase."""
-    return tokens(F.lower(phrase))
+    """Lower-cased tokens of a phrase.
+
+    Lower-casing comes last, since it can turn one letter into a letter and a mark that is no word character.
+    """
+    return F.transform(tokens(phrase), F.lower)
 
 
 def lowered_tokens(offsets: Column) -> Column:
@@ -142,36 +139,6 @@ def with_span_text(spans: Column, text: Column) -> Column:
                                                  F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("text")))
 
 
-def match_phrase_table(docs: DataFrame, id_col: str, text_col: str, phrases: DataFrame) -> DataFrame:
-    """Spans of a shared phrase table in every document; one row per surviving span.
-
-    ``phrases`` has columns ``label`` and ``phrase``.  Returns
-    ``(id, start, end, label)``.
-    """
-    toks = token_table(docs, id_col, text_col).select(
-        F.col(id_col).alias("_doc"), "position", F.lower("token").alias("tl"), "start", "end")
-    # The token table feeds both the head join and the verification join.
-    checkpoint_root(docs.sparkSession)
-    toks = toks.checkpoint()
-    ph = (phrases.select("label", phrase_tokens(F.col("phrase")).alias("pt"))
-          .filter(F.size("pt") > 0).distinct()
-          .select("label", "pt", F.size("pt").alias("k"), F.col("pt")[0].alias("first")))
-    heads = toks.join(ph, toks["tl"] == ph["first"]).select(
-        "_doc", F.col("position").alias("p0"), F.col("start").alias("s0"), "label", "pt", "k")
-    steps = heads.select("*", F.posexplode("pt").alias("j", "want"))
-    later = toks.select(F.col("_doc").alias("_d2"), F.col("position").alias("pj"), "tl", F.col("end").alias("ej"))
-    checked = steps.join(later, (F.col("_doc") == F.col("_d2")) & (F.col("p0") + F.col("j") == F.col("pj")))
-    spans = (checked.filter(F.col("tl") == F.col("want"))
-             .groupBy("_doc", "p0", "s0", "label", "pt", "k")
-             .agg(F.count(F.lit(1)).alias("_hits"), F.max("ej").alias("e"))
-             .filter(F.col("_hits") == F.col("k"))
-             .select("_doc", F.struct(F.col("s0").alias("start"), F.col("e").alias("end"),
-                                      F.col("label")).alias("span")))
-    resolved = spans.groupBy("_doc").agg(resolve_overlaps(F.collect_list("span")).alias("spans"))
-    return resolved.select(F.col("_doc").alias(id_col), F.explode("spans").alias("s")).select(
-        id_col, "s.start", "s.end", "s.label")
-
-
 def encode_categories(labels: Column, vocabulary: list[str]) -> Column:
     """Map every vocabulary label to 1.0 when the row lists it, else 0.0."""
     vocab = F.array(*[F.lit(v) for v in vocabulary]) if vocabulary else F.array().cast("array<string>")

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.text import json_object
-
 from corpusmill.functions.labels import rounded_above
+from corpusmill.functions.text import json_object
 
 # Request languages the scoring service accepts.
 LANGUAGES = ["cs", "en", "fr", "hu", "it", "nl", "pl", "ro", "sk"]
@@ -72,51 +71,65 @@ def _type_of(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+REQUEST_FIELDS = ["accountId", "externalUid", "texts", "translatorLanguageCode"]
+
+
+def field_error(name: str, value: Column, rules: list[tuple[Column, str, str]]) -> Column:
+    """What is wrong with a request field: the first broken of ``rules`` (condition, type, message), else null."""
+    out = None
+    for broken, kind, message in [(value.isNull(), "missing", "Field required"), *rules]:
+        error = F.struct(F.lit(kind).alias("type"), F.array(F.lit(name)).alias("loc"), F.lit(message).alias("msg"),
+                         value.alias("input"))
+        out = F.when(broken, error) if out is None else out.when(broken, error)
+    return out
+
+
 def validate_requests(df: DataFrame, body_col: str = "body", languages: list[str] | None = None) -> DataFrame:
-    """Add ``valid``, ``code``, ``errors`` and the four request fields.
+    """Add ``valid``, ``code``, ``errors``, ``error_details`` and the four request fields.
 
     A body that is not a JSON object gets code 0.  Otherwise each broken rule is
     one error named after its field, and any error gives code 1: ``accountId`` and
     ``externalUid`` must be non-empty strings, ``translatorLanguageCode`` one of the
     supported languages, ``texts`` a non-empty list of non-empty strings.  Rejected
-    rows carry nulls in the four fields.
+    rows carry nulls in the four fields.  ``error_details`` is a JSON list of the
+    errors with type, place, message and the value as it was sent.
     """
     languages = languages or LANGUAGES
-    v = json_object(F.col(body_col))
-    is_object = v.isNotNull()
-
-    def field(name: str) -> Column:
-        return F.try_variant_get(v, f"$.{name}", "variant")
-
-    def string_of(name: str) -> Column:
-        return F.when(_type_of(field(name)) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
-
-    account = string_of("accountId")
-    external = string_of("externalUid")
-    language = string_of("translatorLanguageCode")
-    items = F.when(_type_of(field("texts")).startswith("ARRAY"), F.try_variant_get(v, "$.texts", "array<variant>"))
-    texts_ok = items.isNotNull() & (F.size(items) > 0) & F.forall(
-        items, lambda e: (_type_of(e) == "STRING") & (F.variant_get(e, "$", "string") != F.lit("")))
-    checks = [
-        ("accountId", account.isNotNull() & (account != "")),
-        ("externalUid", external.isNotNull() & (external != "")),
-        ("texts", F.coalesce(texts_ok, F.lit(False))),
-        ("translatorLanguageCode", language.isNotNull() & language.isin(languages)),
-    ]
-    errors = F.filter(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in sorted(checks)]),
-                      lambda x: x.isNotNull())
-    out = df.withColumn("_obj", is_object).withColumn("_errors", F.when(F.col("_obj"), errors))
-    valid = F.col("_obj") & (F.size("_errors") == 0)
-    texts = F.transform(items, lambda e: F.variant_get(e, "$", "string"))
-    return out.select(
+    # Each step is a column of its own, so that a body is parsed once.
+    parsed = df.withColumn("_doc", json_object(F.col(body_col)))
+    parsed = parsed.withColumn("_sent", F.struct(*(F.try_variant_get("_doc", F.lit(f"$.{f}"), "variant").alias(f) for f in REQUEST_FIELDS)))
+    sent = {f: F.col(f"_sent.{f}") for f in REQUEST_FIELDS}
+    string_of = lambda f: F.when(_type_of(sent[f]) == "STRING", F.try_variant_get(sent[f], F.lit("$"), "string"))
+    items = F.when(_type_of(sent["texts"]).startswith("ARRAY"), F.try_variant_get(sent["texts"], F.lit("$"), "array<variant>"))
+    typed = parsed.withColumn("_f", F.struct(
+        string_of("accountId").alias("account_id"), string_of("externalUid").alias("external_uid"),
+        string_of("translatorLanguageCode").alias("language"),
+        F.transform(items, lambda e: F.when(_type_of(e) == "STRING", F.try_variant_get(e, F.lit("$"), "string"))).alias("texts")))
+
+    def text_rules(column: str) -> list[tuple[Column, str, str]]:
+        return [(F.col(column).isNull(), "string_type", "Input should be a valid string"),
+                (F.col(column) == "", "string_too_short", "String should have at least 1 character")]
+
+    rules = {
+        "accountId": text_rules("_f.account_id"),
+        "externalUid": text_rules("_f.external_uid"),
+        "texts": [(F.col("_f.texts").isNull(), "list_type", "Input should be a valid list"),
+                  (F.size("_f.texts") == 0, "too_short", "List should have at least 1 item"),
+                  (F.exists("_f.texts", lambda t: t.isNull() | (t == "")), "string_type",
+                   "Every item should be a string of at least 1 character")],
+        "translatorLanguageCode": [(~F.coalesce(F.col("_f.language").isin(languages), F.lit(False)), "literal_error",
+                                    "Input should be one of " + ", ".join(languages))],
+    }
+    found = F.filter(F.array(*(field_error(f, sent[f], rules[f]) for f in REQUEST_FIELDS)), lambda e: e.isNotNull())
+    checked = typed.withColumn("_errors", F.when(F.col("_doc").isNotNull(), found))
+    checked = checked.withColumn("valid", F.coalesce(F.size("_errors") == 0, F.lit(False)) & F.col("_doc").isNotNull())
+    return checked.select(
         *df.columns,
-        valid.alias("valid"),
-        F.when(~F.col("_obj"), F.lit(0)).when(F.size("_errors") > 0, F.lit(1)).cast("int").alias("code"),
-        F.coalesce(F.col("_errors"), F.array().cast("array<string>")).alias("errors"),
-        F.when(valid, account).alias("account_id"),
-        F.when(valid, external).alias("external_uid"),
-        F.when(valid, language).alias("language"),
-        F.when(valid, texts).alias("texts"),
+        "valid",
+        F.when(F.col("_doc").isNull(), 0).when(~F.col("valid"), 1).cast("int").alias("code"),
+        F.coalesce(F.transform("_errors", lambda e: e["loc"][0]), F.array().cast("array<string>")).alias("errors"),
+        F.when(~F.col("valid") & F.col("_doc").isNotNull(), F.to_json("_errors", {"ignoreNullFields": "false"})).alias("error_details"),
+        *(F.when(F.col("valid"), F.col(f"_f.{c}")).alias(c) for c in ("account_id", "external_uid", "language", "texts")),
     )
 
 

@@ -13,11 +13,11 @@ from corpusmill.operators.corpus import (
     encode_categories,
     lowered_tokens,
     match_own_phrases,
-    match_phrase_table,
     token_offsets,
     token_table,
     with_span_text,
 )
+from corpusmill.operators.phrases import tag_phrases
 from corpusmill.operators.split import iterative_split, stratified_split
 from corpusmill.plans.labelling import has_text, labelled_rows
 from corpusmill.session import spread, work_dir
@@ -154,8 +154,7 @@ def pattern_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_preannotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag product texts with spans matching the shared labelled phrases."""
-    docs = distinct_texts(spark, data_dir)
-    spans = match_phrase_table(docs, "record_id", "text", pattern_table(spark, data_dir))
-    return spans.join(docs, "record_id").select(
-        "record_id", "start", "end", "label",
-        F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("matched"))
+    tagged = tag_phrases(distinct_texts(spark, data_dir), "text", pattern_table(spark, data_dir))
+    return tagged.select("record_id", "text", F.explode("spans").alias("s")).select(
+        "record_id", "s.start", "s.end", "s.label",
+        F.substring("text", F.col("s.start") + 1, F.col("s.end") - F.col("s.start")).alias("matched"))

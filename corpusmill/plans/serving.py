@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.operators.clean import Translator, identity_translator, sanitize_text, translate_batched
-from corpusmill.operators.corpus import match_phrase_table
 from corpusmill.operators.models import MultilabelModel, learn_phrase_dictionary
+from corpusmill.operators.phrases import tag_phrases
 from corpusmill.operators.scoring import ENTITY_NAMES, decode_categories, map_entities, validate_requests
 from corpusmill.plans.training import fit_multilabel
 from corpusmill.session import checkpoint_root, work_dir
@@ -23,6 +23,7 @@ from corpusmill.sources.tables import read_table
 
 VALIDATED_COLUMNS = ["request_id", "received_at", "valid", "code", "errors", "account_id", "external_uid",
                      "language", "texts"]
+CHECKED_COLUMNS = [*VALIDATED_COLUMNS, "error_details"]
 ANSWER_COLUMNS = ["request_id", "position", "original", "translation", "sanitized", "multiclass", "multilabel",
                   "entities", "model_name", "model_version"]
 
@@ -58,10 +59,11 @@ def answer_requests(valid: DataFrame, scorer: Scorer, cache_path: str | None = N
 
     Non-English texts are translated (each distinct text once); texts are
     sanitised; categories are decoded from the model's scores and entities are
-    the dictionary's phrase matches in the sanitised text.
+    the dictionary's phrase matches in the sanitised text.  Without complete
+    metadata a scorer answers nothing.
     """
     if not scorer.metadata_ok():
-        raise ValueError("model and environment names and versions must be non-empty")
+        valid = valid.limit(0)
     texts = valid.select("request_id", "language", F.posexplode("texts").alias("position", "original"))
     texts = texts.withColumn("position", F.col("position").cast("int"))
     english = F.col("language") == "en"
@@ -69,39 +71,44 @@ def answer_requests(valid: DataFrame, scorer: Scorer, cache_path: str | None = N
                                 out_col="translation", cache_path=cache_path)
     local = texts.filter(english).withColumn("translation", F.col("original")) \
         .withColumn("translation_error", F.lit(None).cast("string"))
-    both = local.unionByName(foreign).withColumn("sanitized", sanitize_text("translation"))
-    # Stored, because both models read it and a text should be translated once.
-    checkpoint_root(valid.sparkSession)
-    both = both.withColumn("_tid", F.struct("request_id", "position")).checkpoint()
+    both = tag_phrases(local.unionByName(foreign).withColumn("sanitized", sanitize_text("translation")), "sanitized",
+                       scorer.dictionary, "_spans")
     # A text whose translation failed has no sanitised text; its predictions are removed below.
     scored = scorer.model.score(both.withColumn("_scored", F.coalesce("sanitized", F.lit(""))), "_scored")
     scored = scored.withColumn("cats", F.when(F.col("sanitized").isNotNull(), F.col("cats")))
     multiclass, multilabel = decode_categories(F.col("cats"))
-    spans = match_phrase_table(both.filter(F.col("sanitized").isNotNull()), "_tid", "sanitized",
-                               scorer.dictionary.select("label", "phrase"))
-    grouped = spans.groupBy("_tid").agg(F.collect_list(F.struct("start", "end", "label")).alias("_spans"))
-    out = scored.join(grouped, "_tid", "left")
     entities = F.when(F.col("sanitized").isNotNull(), map_entities(F.col("_spans"), F.col("sanitized"), ENTITY_NAMES))
-    return out.select("request_id", "position", "original", "translation", "translation_error", "sanitized",
-                      multiclass.alias("multiclass"), multilabel.alias("multilabel"), entities.alias("entities"),
-                      F.lit(scorer.model_name).alias("model_name"), F.lit(scorer.model_version).alias("model_version"))
+    return scored.select("request_id", "position", "language", "original", "translation", "translation_error", "sanitized",
+                         multiclass.alias("multiclass"), multilabel.alias("multilabel"), entities.alias("entities"),
+                         F.lit(scorer.model_name).alias("model_name"), F.lit(scorer.model_version).alias("model_version"))
 
 
-def responses(answers: DataFrame, scorer: Scorer) -> DataFrame:
-    """One JSON response document per request, texts in request order."""
+def build_responses(checked: DataFrame, answers: DataFrame, scorer: Scorer) -> DataFrame:
+    """The response document of every checked request: ``(request_id, status, code, response)``.
+
+    An answered request gets status 200 and its texts in request order.  Any other gets status
+    424 and an error document: code 1 with what is wrong with each field, code 0 when the body is
+    no JSON object or the scorer's metadata is incomplete.
+    """
+    as_json = lambda c: F.to_json(c, {"ignoreNullFields": "false"})
     item = F.struct(
-        F.col("position"),
-        F.struct(F.struct("original", "sanitized", "translation").alias("text"),
-                 F.struct("multiclass", "multilabel").alias("categories"),
-                 F.col("entities")).alias("item"))
-    by_position = F.array_sort(F.collect_list(item), lambda a, b: a["position"] - b["position"])
-    per_request = answers.groupBy("request_id").agg(by_position.alias("_items"))
-    doc = F.struct(
-        F.transform("_items", lambda x: x["item"]).alias("texts"),
-        F.struct(F.lit(scorer.model_name).alias("name"), F.lit(scorer.model_version).alias("version")).alias("model"),
-        F.struct(F.lit(scorer.environment_name).alias("name"),
-                 F.lit(scorer.environment_version).alias("version")).alias("environment"))
-    return per_request.select("request_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("response"))
+        F.struct("original", "sanitized", F.when(F.col("language") != "en", F.col("translation")).alias("translation")).alias("text"),
+        F.struct("multiclass", "multilabel").alias("categories"), "entities")
+    by_position = F.array_sort(F.collect_list(F.struct("position", as_json(item).alias("item"))))
+    texts = answers.groupBy("request_id").agg(F.array_join(F.transform(by_position, lambda x: x["item"]), ",").alias("_texts"))
+
+    named = lambda name, version: F.struct(F.lit(name).alias("name"), F.lit(version).alias("version"))
+    about = as_json(F.struct(named(scorer.model_name, scorer.model_version).alias("model"),
+                             named(scorer.environment_name, scorer.environment_version).alias("environment")))
+    success = F.concat(F.lit('{"texts":['), "_texts", F.lit("],"), F.substr(about, F.lit(2)))
+    message = (F.when(F.col("code") == 1, F.col("error_details"))
+               .when(F.col("code") == 0, F.lit('"The body is not a JSON object"'))
+               .otherwise(F.lit('"Model and environment need a name and a version"')))
+    code = F.when(F.col("_texts").isNull(), F.coalesce("code", F.lit(0)))
+    error = F.concat(F.lit('{"errorType":"Error","code":'), code, F.lit(',"message":'), message, F.lit("}"))
+    return checked.select("request_id", "code", "error_details").join(texts, "request_id", "left").select(
+        "request_id", F.when(code.isNull(), 200).otherwise(424).alias("status"), code.cast("int").alias("code"),
+        F.when(code.isNull(), success).otherwise(error).alias("response"))
 
 
 def default_scorer(spark: SparkSession, data_dir: str, out_dir: str, translator: Translator = identity_translator) -> Scorer:
@@ -113,17 +120,26 @@ def default_scorer(spark: SparkSession, data_dir: str, out_dir: str, translator:
                   model_name=model.name, model_version=model.version)
 
 
-def batch_scoring(spark: SparkSession, data_dir: str, scorer: Scorer | None = None,
-                  out_dir: str | None = None) -> DataFrame:
-    """Answer the whole request table: rejections with codes, one response per valid request."""
-    out_dir = out_dir or work_dir(spark, "batch_scoring")
+def score_request_table(spark: SparkSession, data_dir: str, scorer: Scorer | None, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Answer the whole request table and store validation, answers and response documents."""
     scorer = scorer or default_scorer(spark, data_dir, f"{out_dir}/models")
-    checked = write_parquet(validate_requests(read_table(spark, data_dir, "score_requests")).select(*VALIDATED_COLUMNS),
-                            f"{out_dir}/validated")
-    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     # Re-sent copies share the request id and are identical, so each request is answered once.
-    valid = checked.filter("valid").dropDuplicates(["request_id"])
-    answers = write_parquet(answer_requests(valid, scorer, f"{out_dir}/translations"),
-                            f"{out_dir}/answers")
-    responses(answers, scorer).write.mode("overwrite").json(f"{out_dir}/responses")
+    requests = read_table(spark, data_dir, "score_requests").dropDuplicates(["request_id"])
+    checked = write_parquet(validate_requests(requests).select(*CHECKED_COLUMNS), f"{out_dir}/validated")
+    checked.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    answers = write_parquet(answer_requests(checked.filter("valid"), scorer, f"{out_dir}/translations"), f"{out_dir}/answers")
+    return answers, write_parquet(build_responses(checked, answers, scorer), f"{out_dir}/responses")
+
+
+def batch_scoring(spark: SparkSession, data_dir: str, scorer: Scorer | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """Answer the whole request table: one row per text of each valid request."""
+    answers, _ = score_request_table(spark, data_dir, scorer, out_dir or work_dir(spark, "batch_scoring"))
     return answers.select(*ANSWER_COLUMNS)
+
+
+def response_documents(spark: SparkSession, data_dir: str, scorer: Scorer | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """The response document of every request, success or error, as the scoring service returns it."""
+    _, responses = score_request_table(spark, data_dir, scorer, out_dir or work_dir(spark, "response_documents"))
+    return responses.select("request_id", "status", "code", "response")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.operators.corpus import match_phrase_table
 from corpusmill.operators.evaluate import release_decision
 from corpusmill.operators.models import MulticlassModel, MultilabelModel, learn_phrase_dictionary
+from corpusmill.operators.phrases import entities_with_positions, tag_phrases
 from corpusmill.operators.scoring import decode_categories
 from corpusmill.plans.corpora import build_category_corpus, build_entity_corpus, category_rows
 from corpusmill.plans.evaluation import category_prf_of, entity_prf_of
@@ -79,6 +79,22 @@ def score_texts(spark: SparkSession, data_dir: str, model_path: str | None = Non
     return write_parquet(out, f"{out_dir}/scored")
 
 
+def score_entities(spark: SparkSession, data_dir: str, targets: tuple[str, ...] = ("ingredient", "allergen"),
+                   dictionary_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Record where each target entity of the saved dictionary stands in every cleaned product text.
+
+    Spans with other labels take part in overlaps but are not reported.
+    """
+    out_dir = out_dir or work_dir(spark, "score_entities")
+    if dictionary_path is None:
+        train_entity_tagger(spark, data_dir, out_dir=out_dir)
+        dictionary_path = f"{out_dir}/dictionary"
+    tagged = tag_phrases(cleaned_product_texts(spark, data_dir).select("record_id", "text"), "text",
+                         spark.read.parquet(dictionary_path))
+    scored = tagged.select("record_id", entities_with_positions(F.col("spans"), F.col("text"), list(targets)).alias("entities"))
+    return write_parquet(scored, f"{out_dir}/entities")
+
+
 def train_and_release(spark: SparkSession, data_dir: str, threshold: float = 0.8, out_dir: str | None = None) -> DataFrame:
     """Build corpora, train the category model and entity dictionary, evaluate on dev, gate release."""
     out_dir = out_dir or work_dir(spark, "train_and_release")
@@ -91,12 +107,8 @@ def train_and_release(spark: SparkSession, data_dir: str, threshold: float = 0.8
     cat_dev = model.score(corpus.filter(F.col("split") == "dev").select("pvid", "text", "labels"))
     cats_micro_f = category_prf_of(cat_dev, "labels", "cats", 0.5).filter(F.col("label") == "MICRO").first()["f"]
 
-    ent_dev = (entity_corpus.filter(F.col("split") == "dev")
-               .select(F.monotonically_increasing_id().alias("_row"), "text", "ents"))
-    ent_dev = write_parquet(ent_dev, f"{out_dir}/entity_dev")
-    found = match_phrase_table(ent_dev, "_row", "text", dictionary.select("label", "phrase"))
-    pred = found.groupBy("_row").agg(F.collect_list(F.struct("start", "end", "label")).alias("pred"))
-    rows = ent_dev.join(pred, "_row", "left")
+    ent_dev = entity_corpus.filter(F.col("split") == "dev").select("text", "ents")
+    rows = tag_phrases(ent_dev, "text", dictionary, "pred")
     ents_f = entity_prf_of(rows, "ents", "pred").filter(F.col("label") == "ALL").first()["f"]
 
     result = spark.createDataFrame([(cats_micro_f, ents_f)], "cats_micro_f double, ents_f double")

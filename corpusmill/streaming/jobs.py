@@ -12,21 +12,30 @@ each checkpoint.
 * ``merge_latest``          - current row per (pvid, market_id), late rows included.
 * ``clean_stream``          - cleaned rows, one per distinct sanitised text.
 * ``validate_stream``       - requests validated once per request id.
-* ``score_stream``          - requests answered once per request id.
+* ``score_stream``          - requests answered once per request id, which is forgotten after a while.
 * ``hourly_request_volume`` - requests and valid requests per hour and language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from corpusmill.functions.text import coerce_code
 from corpusmill.operators.clean import normalise_missing, sanitize_text
 from corpusmill.operators.scoring import request_language, validate_requests
-from corpusmill.plans.serving import ANSWER_COLUMNS, VALIDATED_COLUMNS, Scorer, answer_requests
+from corpusmill.plans.serving import (
+    ANSWER_COLUMNS,
+    CHECKED_COLUMNS,
+    VALIDATED_COLUMNS,
+    Scorer,
+    answer_requests,
+    build_responses,
+)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -114,19 +123,65 @@ def validate_stream(spark: SparkSession, source: str, schema: str, target: str,
     return valid.unionByName(rejected).select(*VALIDATED_COLUMNS)
 
 
+# Only this state store lets values expire.  Without new rows no batch is run just to look at the clock,
+# as otherwise a stream that is to end with its input would not.
+EXPIRING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+class FirstDelivery(StatefulProcessor):
+    """Passes on the first row of each key and forgets the key after ``keep_ms`` without another row."""
+
+    def __init__(self, keep_ms: int):
+        self.keep_ms = keep_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seen boolean", ttlDurationMs=self.keep_ms)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        first = None if self.seen.exists() else next(rows).head(1)
+        for _ in rows:
+            pass
+        self.seen.update((True,))
+        if first is not None:
+            yield first
+
+    def close(self) -> None:
+        pass
+
+
 def score_stream(spark: SparkSession, source: str, schema: str, target: str, checkpoint: str, scorer: Scorer,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Answer arriving requests once per request id, each micro-batch exactly as the batch job."""
-    requests = _read_stream(spark, source, schema, files_per_batch).dropDuplicates(["request_id"])
+                 files_per_batch: int = 1, keep_days: float = 7) -> DataFrame:
+    """Answer arriving requests once per request id, each micro-batch exactly as the batch job.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_requests(batch).select(*VALIDATED_COLUMNS).persist()
-        checked.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{target}/rejected/batch_id={batch_id}")
-        answers = answer_requests(checked.filter("valid"), scorer)
-        answers.write.mode("overwrite").parquet(f"{target}/answers/batch_id={batch_id}")
-        checked.unpersist()
+    A copy that is sent again gets no second answer until its id has been unseen for
+    ``keep_days``; then the id leaves the state, which so holds recent requests only.
+    Late requests are answered.  Writes answers, rejections and response documents by
+    batch id and returns the answers.
+    """
+    requests = _read_stream(spark, source, schema, files_per_batch)
+    requests = requests.groupBy("request_id").transformWithStateInPandas(
+        FirstDelivery(int(keep_days * 86_400_000)), requests.schema, "Append", "ProcessingTime")
 
-    _run(requests, "append", write, checkpoint)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        into = lambda df, kind: df.write.mode("overwrite").parquet(f"{target}/{kind}/batch_id={batch_id}")
+        into(validate_requests(batch).select(*CHECKED_COLUMNS), "validated")
+        checked = spark.read.parquet(f"{target}/validated/batch_id={batch_id}")
+        into(checked.filter(~F.col("valid")), "rejected")
+        into(answer_requests(checked.filter("valid"), scorer), "answers")
+        answers = spark.read.parquet(f"{target}/answers/batch_id={batch_id}")
+        into(build_responses(checked, answers, scorer), "responses")
+
+    before = {name: spark.conf.get(name) for name in EXPIRING_STATE}
+    for name, value in EXPIRING_STATE.items():
+        spark.conf.set(name, value)
+    try:
+        _run(requests, "append", write, checkpoint)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.parquet(f"{target}/answers").select(*ANSWER_COLUMNS)
 
 
