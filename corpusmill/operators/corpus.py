@@ -139,7 +139,6 @@ def with_span_text(spans: Column, text: Column) -> Column:
                                                  F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("text")))
 
 
-def encode_categories(labels: Column, vocabulary: list[str]) -> Column:
-    """Map every vocabulary label to 1.0 when the row lists it, else 0.0."""
-    vocab = F.array(*[F.lit(v) for v in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    return F.map_from_arrays(vocab, F.transform(vocab, lambda v: F.when(F.array_contains(labels, v), 1.0).otherwise(0.0)))
+def encode_categories(labels: Column, vocabulary: Column) -> Column:
+    """Map every label of the array ``vocabulary`` to 1.0 when the row lists it, else 0.0."""
+    return F.map_from_arrays(vocabulary, F.transform(vocabulary, lambda v: F.when(F.array_contains(labels, v), 1.0).otherwise(0.0)))

@@ -1,9 +1,9 @@
 """Train/dev splits: stratified by one key, and iterative multi-label stratification.
 
-Split sizes are decided from per-stratum (or per-label-set) counts, which are
-tiny tables brought to the driver; the rows themselves are assigned on the
-executors with :func:`corpusmill.operators.sampling.pick_quota`, so exact sizes
-hold under any partitioning and no class is ever gathered into one task.
+Split sizes follow from counts per stratum or label set, which stay tables; the driver only sees
+totals per label.  The rows are drawn on the executors with
+:func:`corpusmill.operators.sampling.pick_quota`, so exact sizes hold under any partitioning and no
+class is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -13,37 +13,49 @@ import random
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.operators.sampling import pick_quota
+from corpusmill.session import work_dir
+from corpusmill.sources.files import write_parquet
 
 KEY_SEP = "\u0001"
+BUCKETS = 1024
 
 
 def _ratio(value: float | str) -> Fraction:
     return Fraction(Decimal(str(value)))
 
 
-def _sort_key(k):
-    return (k is None, k)
+def global_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``, the row's place from 1 on in the whole table's ``order``, which must have no ties.
+
+    The table is cut into ranges that are ranked apart; each starts after all rows of the ranges before it.
+    """
+    ranges = write_parquet(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()),
+                           work_dir(df.sparkSession, "ranges"))
+    before = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_before", F.sum("_n").over(Window.orderBy("_range")) - F.col("_n"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn("_within", within).join(before, "_range").select(
+        *df.columns, (F.col("_before") + F.col("_within")).alias(name))
 
 
-def largest_remainder_quotas(sizes: dict, ratio: float | str) -> dict:
-    """Dev places per stratum: ``ceil(r n)`` in all, ``floor(r s)`` each first.
+def largest_remainder_quotas(sizes: DataFrame, key: str, ratio: float | str) -> DataFrame:
+    """Dev places ``_quota`` per stratum of ``sizes(key, size)``: ``ceil(r n)`` in all, ``floor(r s)`` each first.
 
     The remaining places go one each to the strata with the largest fractional
-    part of ``r s``; ties go to the larger stratum, then the smaller key.
+    part of ``r s``; ties go to the larger stratum, then the smaller key, null last.
     """
     r = _ratio(ratio)
-    n = sum(sizes.values())
-    total = math.ceil(r * n)
-    quotas = {k: math.floor(r * s) for k, s in sizes.items()}
-    left = total - sum(quotas.values())
-    order = sorted(sizes, key=lambda k: (-((r * sizes[k]) - math.floor(r * sizes[k])), -sizes[k], _sort_key(k)))
-    for k in order[:max(left, 0)]:
-        quotas[k] += 1
-    return quotas
+    # In whole numbers: r s = top s / bottom.
+    share = F.col("size") * r.numerator
+    sizes = sizes.withColumns({"_floor": F.floor(share / r.denominator).cast("long"), "_rest": share % r.denominator})
+    n, given = sizes.agg(F.sum("size"), F.sum("_floor")).first()
+    left = math.ceil(r * (n or 0)) - (given or 0)
+    ranked = global_rank(sizes, [F.col("_rest").desc(), F.col("size").desc(), F.col(key).asc_nulls_last()], "_rank")
+    return ranked.select(key, (F.col("_floor") + (F.col("_rank") <= left).cast("long")).alias("_quota"))
 
 
 def stratified_split(df: DataFrame, stratum_col: str, dev_ratio: float | str = 0.3, seed: int = 42,
@@ -52,14 +64,9 @@ def stratified_split(df: DataFrame, stratum_col: str, dev_ratio: float | str = 0
 
     ``df`` must hold only orderable columns (no maps); add map columns afterwards.
     """
-    spark = df.sparkSession
-    sizes = {row[0]: row[1] for row in df.groupBy(stratum_col).count().collect()}
-    quotas = largest_remainder_quotas(sizes, dev_ratio)
-    quota_df = spark.createDataFrame(
-        [(k, int(v)) for k, v in quotas.items()],
-        f"{stratum_col} {df.schema[stratum_col].dataType.simpleString()}, _quota long")
-    with_quota = df.join(F.broadcast(quota_df), df[stratum_col].eqNullSafe(quota_df[stratum_col])) \
-        .select(*[df[c] for c in df.columns], quota_df["_quota"])
+    sizes = df.groupBy(F.col(stratum_col).alias("_stratum")).agg(F.count(F.lit(1)).alias("size"))
+    quotas = largest_remainder_quotas(sizes, "_stratum", dev_ratio)
+    with_quota = df.join(quotas, df[stratum_col].eqNullSafe(quotas["_stratum"])).drop("_stratum")
     picked = pick_quota(with_quota, [stratum_col], "_quota", seed, key_cols=key_cols)
     return picked.select(*df.columns, F.when(F.col("picked"), "dev").otherwise("train").alias("split"))
 
@@ -100,103 +107,97 @@ def _allocate_two(c: int, label_demand: list[float], total_demand: list[float],
     return counts
 
 
-def _spread(total: int, sizes: list[int]) -> list[int]:
-    """Split ``total`` over parts proportionally to ``sizes`` by largest remainder."""
-    n = sum(sizes)
-    if n == 0:
-        return [0] * len(sizes)
-    exact = [Fraction(total * s, n) for s in sizes]
-    base = [math.floor(e) for e in exact]
-    left = total - sum(base)
-    order = sorted(range(len(sizes)), key=lambda i: (-(exact[i] - base[i]), i))
-    for i in order[:left]:
-        base[i] += 1
-    return base
-
+def _shares(sets: DataFrame) -> DataFrame:
+    """Divide each turn's places of the second fold over its label sets, in proportion to their rows.
 
-def iterative_allocation(set_counts: dict[tuple, int], ratios: dict[str, float], rng: random.Random) -> dict[tuple, dict[str, int]]:
-    """Rows per fold for each distinct label set under iterative stratification.
+    ``sets`` holds (labels, n, turn, turn_rows, places); ``places`` has one number per repeat.  In a fixed
+    order of the sets, each gets what the running total of rows, scaled to the places, gains with it, so the
+    shares add up exactly.
+    """
+    order = F.xxhash64("labels")
+    sets = sets.withColumn("_b", F.pmod(order, F.lit(BUCKETS)))
+    buckets = sets.groupBy("turn", "_b").agg(F.sum("n").alias("_n")).select(
+        "turn", "_b", (F.sum("_n").over(Window.partitionBy("turn").orderBy("_b")) - F.col("_n")).alias("_before"))
+    within = F.sum("n").over(Window.partitionBy("turn", "_b").orderBy(order, "labels")) - F.col("n")
+    placed = sets.withColumn("_within", within).join(buckets, ["turn", "_b"])
+    start = F.col("_before") + F.col("_within")
+    # Decimals, since rows times places may exceed 64 bits.
+    scaled = lambda rows, places: F.call_function(
+        "div", rows.cast("decimal(19,0)") * places.cast("decimal(19,0)"), F.col("turn_rows").cast("decimal(19,0)"))
+    return placed.select("labels", "n", F.transform("places", lambda p: scaled(start + F.col("n"), p) - scaled(start, p)).alias("share"))
+
+
+def iterative_allocation(sets: DataFrame, ratios: dict[str, float], seeds: list[int]) -> DataFrame:
+    """Rows of the second fold for every label set of ``sets(labels, n)``: ``(labels, n, share)``, one share per seed.
 
     Repeatedly takes the label with the fewest unassigned rows (ties: label
     ascending) and gives its rows to the fold with the most remaining demand for
     it (ties by total demand, then at random).  Unlabelled rows go last, by total
-    demand.  Only label-set counts are needed, so this runs on the driver over a
-    table with one entry per distinct label set.
+    demand.  Each label's turn is one aggregation over the stored sets, which tells the
+    driver how many rows of every label it assigned.
     """
-    folds = list(ratios)
-    if len(folds) != 2:
+    if len(ratios) != 2:
         raise ValueError("iterative stratification takes exactly two named folds")
-    r = [float(ratios[f]) for f in folds]
-    n = sum(set_counts.values())
-    total_demand = [ri * n for ri in r]
-    labels = sorted({lab for s in set_counts for lab in s})
-    per_label = {lab: sum(c for s, c in set_counts.items() if lab in s) for lab in labels}
-    label_demand = {lab: [ri * per_label[lab] for ri in r] for lab in labels}
-    remaining = {s: c for s, c in set_counts.items() if c > 0}
-    alloc = {s: {f: 0 for f in folds} for s in set_counts}
-    while True:
-        unassigned = {}
-        for s, c in remaining.items():
-            for lab in s:
-                unassigned[lab] = unassigned.get(lab, 0) + c
-        if not unassigned:
-            break
-        label = min(unassigned, key=lambda lab: (unassigned[lab], lab))
-        sets = sorted(s for s in remaining if label in s)
-        counts = _allocate_two(unassigned[label], label_demand[label], total_demand, rng)
-        first_share = _spread(counts[0], [remaining[s] for s in sets])
-        for s, k0 in zip(sets, first_share):
-            k1 = remaining[s] - k0
-            alloc[s][folds[0]] += k0
-            alloc[s][folds[1]] += k1
-            for lab in s:
-                label_demand[lab][0] -= k0
-                label_demand[lab][1] -= k1
-            total_demand[0] -= k0
-            total_demand[1] -= k1
-            del remaining[s]
-    empty = remaining.pop((), 0)
-    if empty:
-        counts = _allocate_two(empty, total_demand, [0.0, 0.0], rng)
-        alloc[()][folds[0]] += counts[0]
-        alloc[()][folds[1]] += counts[1]
-    return alloc
+    spark, r = sets.sparkSession, [float(x) for x in ratios.values()]
+    totals = sets.select("n", F.explode_outer("labels").alias("label")).groupBy("label").agg(F.sum("n")).collect()
+    unassigned = {label: n for label, n in totals}
+    unlabelled = unassigned.pop(None, 0)
+    n = sets.agg(F.sum("n")).first()[0] or 0
+    draws = [random.Random(seed) for seed in seeds]
+    total_demand = [[x * n for x in r] for _ in seeds]
+    label_demand = [{label: [x * c for x in r] for label, c in unassigned.items()} for _ in seeds]
+
+    turns, done = [], []
+    while unassigned:
+        label = min(unassigned, key=lambda x: (unassigned[x], x))
+        rows = unassigned[label]
+        places = [_allocate_two(rows, demand[label], total, draw)[1]
+                  for demand, total, draw in zip(label_demand, total_demand, draws)]
+        turns.append((label, len(turns), rows, places))
+        if rows and len(unassigned) > 1:
+            own = sets.filter(F.array_contains("labels", label))
+            if done:
+                own = own.filter(~F.arrays_overlap("labels", F.lit(done)))
+            shares = _shares(own.select("labels", "n", F.lit(0).alias("turn"), F.lit(rows).alias("turn_rows"), F.lit(places).alias("places")))
+            assigned = shares.select("n", "share", F.explode("labels").alias("label")).groupBy("label").agg(
+                F.sum("n"), *(F.sum(F.col("share")[i]) for i in range(len(seeds)))).collect()
+            for other, count, *second in assigned:
+                unassigned[other] -= count
+                for demand, k in zip(label_demand, second):
+                    demand[other][0] -= count - k
+                    demand[other][1] -= k
+        for total, k in zip(total_demand, places):
+            total[0] -= rows - k
+            total[1] -= k
+        del unassigned[label]
+        done.append(label)
+    turns.append((None, len(turns), unlabelled, [_allocate_two(unlabelled, total, [0.0, 0.0], draw)[1]
+                                                 for total, draw in zip(total_demand, draws)]))
+
+    plan = spark.createDataFrame(turns, "label string, turn int, turn_rows long, places array<long>")
+    # A set is assigned in the turn of whichever of its labels came first.
+    first = (sets.select("labels", "n", F.explode_outer("labels").alias("_l")).join(plan, F.col("_l").eqNullSafe(F.col("label")))
+             .groupBy("labels", "n").agg(F.min(F.struct("turn", "turn_rows", "places")).alias("t")))
+    return _shares(first.select("labels", "n", "t.*"))
 
 
 def iterative_split(df: DataFrame, labels_col: str = "labels", ratios: dict[str, float] | None = None,
-                    seed: int = 42, repeats: int | None = None, max_label_sets: int = 1_000_000) -> DataFrame:
+                    seed: int = 42, repeats: int | None = None) -> DataFrame:
     """Add ``split`` by iterative multi-label stratification.
 
     With ``repeats`` set, the split is drawn that many times with fresh tie-breaks
     and row orders, and a ``split_no`` column (0-based) is added in front.
     """
     ratios = ratios or {"train": 0.7, "dev": 0.3}
-    folds = list(ratios)
-    spark = df.sparkSession
-    keyed = df.withColumn("_set", F.array_join(F.array_sort(F.array_distinct(F.col(labels_col))), KEY_SEP))
-    set_counts = keyed.groupBy("_set").count()
-    n_sets = set_counts.count()
-    if n_sets > max_label_sets:
-        raise ValueError(f"{n_sets} distinct label sets exceed {max_label_sets}; the fold quotas are planned per set")
-    counts = {}
-    for row in set_counts.collect():
-        key = tuple(row["_set"].split(KEY_SEP)) if row["_set"] else ()
-        counts[key] = row["count"]
-    runs = list(range(repeats)) if repeats is not None else [None]
-    quota_rows = []
-    for split_no in runs:
-        rng = random.Random(seed * 1_000_003 + (split_no or 0))
-        alloc = iterative_allocation(counts, ratios, rng)
-        for key, per_fold in alloc.items():
-            quota_rows.append((split_no if split_no is not None else 0, KEY_SEP.join(key), int(per_fold[folds[1]])))
-    quota_df = spark.createDataFrame(quota_rows, "split_no int, _set string, _quota long")
-    if repeats is not None:
-        keyed = keyed.withColumn("split_no", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    else:
-        keyed = keyed.withColumn("split_no", F.lit(0))
-    joined = keyed.join(F.broadcast(quota_df), ["split_no", "_set"])
-    seed_col = F.lit(seed) + F.col("split_no")
-    key_cols = [c for c in joined.columns if c not in ("_quota",)]
-    picked = pick_quota(joined, ["split_no", "_set"], "_quota", seed_col, key_cols=key_cols)
+    first, second = ratios
+    keyed = df.withColumn("_set", F.array_sort(F.array_distinct(F.col(labels_col))))
+    sets = write_parquet(keyed.groupBy(F.col("_set").alias("labels")).agg(F.count(F.lit(1)).alias("n")),
+                         work_dir(df.sparkSession, "label-sets"))
+    shares = iterative_allocation(sets, ratios, [seed * 1_000_003 + i for i in range(repeats or 1)])
+    quotas = write_parquet(shares.select(F.col("labels").alias("_set"), F.posexplode("share").alias("split_no", "_quota")),
+                           work_dir(df.sparkSession, "label-set-quotas"))
+    joined = keyed.join(quotas, "_set")
+    key_cols = [c for c in joined.columns if c != "_quota"]
+    picked = pick_quota(joined, ["split_no", "_set"], "_quota", F.lit(seed) + F.col("split_no"), key_cols=key_cols)
     out_cols = (["split_no"] if repeats is not None else []) + list(df.columns)
-    return picked.select(*out_cols, F.when(F.col("picked"), folds[1]).otherwise(folds[0]).alias("split"))
+    return picked.select(*out_cols, F.when(F.col("picked"), second).otherwise(first).alias("split"))

@@ -33,33 +33,28 @@ def category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_rows(spark, data_dir).filter(has_text() & (F.size("labels") > 0)).select("pvid", "text", "labels")
 
 
-def label_vocabulary(rows: DataFrame, labels_col: str = "labels", max_labels: int = 100_000) -> list[str]:
-    """Distinct labels over all label lists, brought to the driver after a size check."""
-    vocab = rows.select(F.explode(labels_col).alias("label")).distinct()
-    n = vocab.count()
-    if n > max_labels:
-        raise ValueError(f"label vocabulary of {n} labels exceeds {max_labels}")
-    return sorted(r[0] for r in vocab.collect())
+def label_vocabulary(rows: DataFrame, labels_col: str = "labels") -> DataFrame:
+    """Distinct labels over all label lists."""
+    return rows.select(F.explode(labels_col).alias("label")).distinct()
 
 
-def build_category_corpus(rows: DataFrame, dev_ratio: float = 0.3, seed: int = 42) -> tuple[DataFrame, list[str]]:
+def build_category_corpus(rows: DataFrame, dev_ratio: float = 0.3, seed: int = 42) -> DataFrame:
     """Encode categories over the vocabulary and split 70/30 stratified by first label."""
-    vocab = label_vocabulary(rows)
-    staged = rows.withColumn("stratum", F.col("labels")[0])
-    split = stratified_split(staged, "stratum", dev_ratio, seed)
-    corpus = split.select("pvid", "text", "labels", encode_categories(F.col("labels"), vocab).alias("cats"),
+    # Every row's map holds the whole vocabulary, so it may as well be one value of the query.
+    vocabulary = label_vocabulary(rows).agg(F.array_sort(F.collect_list("label"))).scalar()
+    split = stratified_split(rows.withColumn("stratum", F.col("labels")[0]), "stratum", dev_ratio, seed)
+    encoded = split.withColumn("_vocabulary", vocabulary)
+    return encoded.select("pvid", "text", "labels", encode_categories(F.col("labels"), F.col("_vocabulary")).alias("cats"),
                           "stratum", "split")
-    return corpus, vocab
 
 
 def corpus_build(spark: SparkSession, data_dir: str, dev_ratio: float = 0.3, seed: int = 42,
                  out_dir: str | None = None) -> DataFrame:
     """Build and write the text-classification corpus (train and dev splits, vocabulary)."""
     out_dir = out_dir or work_dir(spark, "corpus_build")
-    corpus, vocab = build_category_corpus(category_rows(spark, data_dir), dev_ratio, seed)
-    spark.createDataFrame([(v,) for v in vocab], "label string").coalesce(1).write.mode("overwrite").json(
-        f"{out_dir}/vocabulary")
-    stored = write_parquet(corpus, f"{out_dir}/corpus", partition_by=["split"])
+    rows = category_rows(spark, data_dir)
+    label_vocabulary(rows).write.mode("overwrite").json(f"{out_dir}/vocabulary")
+    stored = write_parquet(build_category_corpus(rows, dev_ratio, seed), f"{out_dir}/corpus", partition_by=["split"])
     return stored.select("pvid", "text", "labels", "cats", "stratum", "split")
 
 
@@ -125,7 +120,8 @@ def repeated_multilabel_split(spark: SparkSession, data_dir: str, n_splits: int
 
 def split_audit(spark: SparkSession, data_dir: str, dev_ratio: float = 0.3, seed: int = 42) -> DataFrame:
     """Rows per stratum in train and dev of the classification corpus, plus totals."""
-    corpus, _ = build_category_corpus(category_rows(spark, data_dir), dev_ratio, seed)
+    rows = category_rows(spark, data_dir).select("pvid", "text", "labels", F.col("labels")[0].alias("stratum"))
+    corpus = stratified_split(rows, "stratum", dev_ratio, seed)
     counts = corpus.groupBy("stratum").agg(F.count_if(F.col("split") == "train").alias("train"),
                                            F.count_if(F.col("split") == "dev").alias("dev"),
                                            F.count(F.lit(1)).alias("total"))

@@ -14,7 +14,7 @@ from corpusmill.operators.evaluate import release_decision
 from corpusmill.operators.models import MulticlassModel, MultilabelModel, learn_phrase_dictionary
 from corpusmill.operators.phrases import entities_with_positions, tag_phrases
 from corpusmill.operators.scoring import decode_categories
-from corpusmill.plans.corpora import build_category_corpus, build_entity_corpus, category_rows
+from corpusmill.plans.corpora import build_category_corpus, build_entity_corpus, category_rows, label_vocabulary
 from corpusmill.plans.evaluation import category_prf_of, entity_prf_of
 from corpusmill.plans.features import cleaned_product_texts
 from corpusmill.session import work_dir
@@ -22,16 +22,14 @@ from corpusmill.sources.files import write_parquet
 from corpusmill.sources.tables import read_table
 
 
-def _category_corpus(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, list[str]]:
-    corpus, vocab = build_category_corpus(category_rows(spark, data_dir))
-    stored = write_parquet(corpus, f"{out_dir}/corpus", partition_by=["split"])
-    return stored, vocab
+def _category_corpus(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    return write_parquet(build_category_corpus(category_rows(spark, data_dir)), f"{out_dir}/corpus", partition_by=["split"])
 
 
 def train_multiclass(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit an exclusive classifier on the train split (first label as class); predict dev."""
     out_dir = out_dir or work_dir(spark, "train_multiclass")
-    corpus, _ = _category_corpus(spark, data_dir, out_dir)
+    corpus = _category_corpus(spark, data_dir, out_dir)
     train = corpus.filter(F.col("split") == "train").withColumn("label", F.col("labels")[0])
     MulticlassModel.fit(train).save(f"{out_dir}/model")
     model = MulticlassModel.load(f"{out_dir}/model")
@@ -42,8 +40,10 @@ def train_multiclass(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def fit_multilabel(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, MultilabelModel]:
     """Fit, save and reload the per-label model on the corpus train split."""
-    corpus, vocab = _category_corpus(spark, data_dir, out_dir)
-    MultilabelModel.fit(corpus.filter(F.col("split") == "train"), vocab).save(f"{out_dir}/model")
+    corpus = _category_corpus(spark, data_dir, out_dir)
+    # One model is fitted per label.
+    labels = [r.label for r in label_vocabulary(corpus).orderBy("label").collect()]
+    MultilabelModel.fit(corpus.filter(F.col("split") == "train"), labels).save(f"{out_dir}/model")
     return corpus, MultilabelModel.load(f"{out_dir}/model")
 
 

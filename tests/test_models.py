@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.operators.models import MulticlassModel, MultilabelModel
 from corpusmill.plans import training
-from corpusmill.plans.corpora import build_category_corpus, category_rows
+from corpusmill.plans.corpora import build_category_corpus, category_rows, label_vocabulary
 from corpusmill.plans.evaluation import category_prf_of
 
 
@@ -19,8 +19,8 @@ def test_multiclass_accuracy(spark, sf001):
 
 
 def test_multilabel_quality_and_round_trip(spark, sf001):
-    corpus, vocab = build_category_corpus(category_rows(spark, sf001))
-    corpus = corpus.cache()
+    corpus = build_category_corpus(category_rows(spark, sf001)).cache()
+    vocab = sorted(r.label for r in label_vocabulary(corpus).collect())
     model = MultilabelModel.fit(corpus.filter("split = 'train'"), vocab)
     path = tempfile.mkdtemp(prefix="model-")
     model.save(path)
@@ -34,7 +34,7 @@ def test_multilabel_quality_and_round_trip(spark, sf001):
 
 
 def test_multiclass_round_trip(spark, sf0001):
-    corpus, _ = build_category_corpus(category_rows(spark, sf0001))
+    corpus = build_category_corpus(category_rows(spark, sf0001))
     rows = corpus.withColumn("label", F.col("labels")[0]).cache()
     model = MulticlassModel.fit(rows)
     path = tempfile.mkdtemp(prefix="model-")

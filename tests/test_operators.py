@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.functions.labels import parse_label_list
@@ -23,7 +25,7 @@ from corpusmill.operators.profile import sum_list_lengths
 from corpusmill.operators.evaluate import overlap_percentage, release_decision, similarity_ratio
 from corpusmill.operators.scoring import decode_categories, validate_requests
 from corpusmill.operators.similarity import near_dedup
-from corpusmill.operators.split import iterative_allocation, largest_remainder_quotas, stratified_split
+from corpusmill.operators.split import iterative_allocation, iterative_split, largest_remainder_quotas, stratified_split
 from corpusmill.plans import corpora, dedup, labelling
 
 
@@ -126,9 +128,20 @@ def test_pattern_preannotate_matches_brute_force(spark, sf0001):
     assert got == want
 
 
-def test_largest_remainder_quotas():
-    q = largest_remainder_quotas({"a": 5, "b": 3, "c": 2}, 0.3)
-    assert sum(q.values()) == 3 and q == {"a": 1, "b": 1, "c": 1}
+def plain_quotas(sizes: dict) -> dict:
+    """Three in ten of every stratum, what is left over by the largest remainder."""
+    quotas = {k: 3 * s // 10 for k, s in sizes.items()}
+    left = -(-3 * sum(sizes.values()) // 10) - sum(quotas.values())
+    for k in sorted(sizes, key=lambda k: (-(3 * sizes[k] % 10), -sizes[k], k is None, k))[:left]:
+        quotas[k] += 1
+    return quotas
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 5, "b": 3, "c": 2}, {"x": 1}, {None: 1, "a": 1, "b": 1, "": 1}, {f"k{i:04}": i % 9 + 1 for i in range(3000)}, {}])
+def test_largest_remainder_quotas(spark, sizes):
+    table = spark.createDataFrame(list(sizes.items()), "key string, size long")
+    assert {r[0]: r[1] for r in largest_remainder_quotas(table, "key", 0.3).collect()} == plain_quotas(sizes)
 
 
 def test_stratified_split_sizes_and_partition_independence(spark, sf001):
@@ -138,19 +151,34 @@ def test_stratified_split_sizes_and_partition_independence(spark, sf001):
     key = ["pvid", "text", "split"]
     assert Counter(tuple(r) for r in a.select(*key).collect()) == Counter(tuple(r) for r in b.select(*key).collect())
     sizes = {r[0]: r[1] for r in rows.groupBy("stratum").count().collect()}
-    quotas = largest_remainder_quotas(sizes, 0.3)
     dev = {r[0]: r[1] for r in a.filter("split = 'dev'").groupBy("stratum").count().collect()}
-    assert all(dev.get(k, 0) == v for k, v in quotas.items())
+    assert all(dev.get(k, 0) == v for k, v in plain_quotas(sizes).items())
     assert a.count() == rows.count()
 
 
-def test_iterative_split_example():
-    import random
-    counts = {("A", "B"): 2, ("A",): 2, ("B",): 2, (): 2}
-    alloc = iterative_allocation(counts, {"train": 0.5, "dev": 0.5}, random.Random(0))
-    assert sum(v["train"] for v in alloc.values()) == 4
-    per_label = {lab: sum(v["dev"] for s, v in alloc.items() if lab in s) for lab in "AB"}
-    assert per_label == {"A": 2, "B": 2}
+def test_iterative_split_example(spark):
+    sets = spark.createDataFrame([(["A", "B"], 2), (["A"], 2), (["B"], 2), ([], 2)], "labels array<string>, n long")
+    for seed in (0, 1, 2):
+        found = iterative_allocation(sets, {"train": 0.5, "dev": 0.5}, [seed, 7]).collect()
+        for i in range(2):
+            assert sum(r.share[i] for r in found) == 4
+            assert {lab: sum(r.share[i] for r in found if lab in r.labels) for lab in "AB"} == {"A": 2, "B": 2}
+
+
+def test_iterative_split_of_many_label_sets(spark):
+    """20,000 different label sets, most of them held by one row."""
+    rng = random.Random(8)
+    labels = [f"L{i:02}" for i in range(24)]
+    sets = {tuple(sorted(set(rng.choices(labels, weights=range(1, 25), k=rng.randint(1, 7))))) for _ in range(60_000)}
+    sets = sorted(sets)[:20_000]
+    assert len(sets) == 20_000
+    rows = [(f"p{i}", list(s)) for i, s in enumerate(sets)] + [(f"q{i}", []) for i in range(500)] + [(f"r{i}", ["L01"]) for i in range(900)]
+    out = iterative_split(spark.createDataFrame(rows, "pvid string, labels array<string>")).collect()
+    assert Counter(r.pvid for r in out) == Counter(p for p, _ in rows)
+    dev = [r for r in out if r.split == "dev"]
+    assert abs(len(dev) - 0.3 * len(rows)) <= 2
+    held, found = (Counter(lab for r in part for lab in r.labels) for part in (out, dev))
+    assert all(abs(found[lab] - 0.3 * c) <= 1 + 0.05 * c for lab, c in held.items())
 
 
 def test_iterative_split_laws(spark, sf001):
