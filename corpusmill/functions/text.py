@@ -88,6 +88,11 @@ def terms(c: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(col_of(c)), F.lit(TERM_PATTERN), 0)
 
 
+def letter_runs(c: str | Column) -> Column:
+    """Runs of two or more letters in the lower-cased text, in text order."""
+    return F.regexp_extract_all(F.lower(col_of(c)), F.lit(r"\p{L}{2,}"), 0)
+
+
 def tokens(c: str | Column) -> Column:
     """Tokens of a text in order (see ``TOKEN_PATTERN``)."""
     return F.regexp_extract_all(col_of(c), F.lit(TOKEN_PATTERN), 0)

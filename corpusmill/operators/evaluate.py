@@ -96,25 +96,30 @@ def per_label_counts(by_score: DataFrame, threshold: float) -> DataFrame:
         F.sum(F.when(predicted, 0).otherwise(F.col("pos"))).alias("fn"))
 
 
-def auc_per_label(by_score: DataFrame, buckets_per_unit: int = 32) -> DataFrame:
-    """Mann-Whitney AUC per label from :func:`count_by_score`.
+def with_running_totals(by_score: DataFrame, counts: list[str], buckets_per_unit: int = 32) -> DataFrame:
+    """Add ``<count>_below`` to :func:`count_by_score`: the label's total of each count at lower scores.
 
-    The number of negatives below each score is the running total of its score bucket's
-    predecessors (a small per-label table of bucket totals) plus the negatives below it inside
-    its own bucket, so no label's scores are ever ranked in a single task.  Buckets have equal
-    width in log-odds, because most scores of a classifier lie close to 0 or 1.  Ties count half.
+    That is the running total of the score bucket's predecessors (a small per-label table of bucket
+    totals) plus what lies below inside the bucket, so no label's scores are ever ranked in a single
+    task.  Buckets have equal width in log-odds, because most scores of a classifier lie close to 0 or 1.
     """
     score = F.col("score")
     bucket = (F.when(score <= 0, -1_000_000).when(score >= 1, 1_000_000)
               .otherwise(F.floor(F.log(score / (1 - score)) * buckets_per_unit)).cast("int"))
-    by_score = by_score.withColumn("bucket", bucket)
-    totals = by_score.groupBy("label", "bucket").agg(F.sum("neg").alias("bucket_neg"))
-    offsets = totals.withColumn(
-        "offset", F.sum("bucket_neg").over(Window.partitionBy("label").orderBy("bucket")) - F.col("bucket_neg")
-    ).drop("bucket_neg")
-    inside = Window.partitionBy("label", "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (by_score.join(offsets, ["label", "bucket"])
-              .withColumn("neg_below", F.col("offset") + F.coalesce(F.sum("neg").over(inside), F.lit(0))))
+    by_score = by_score.withColumn("_bucket", bucket)
+    before = Window.partitionBy("label").orderBy("_bucket")
+    offsets = by_score.groupBy("label", "_bucket").agg(*(F.sum(c).alias(f"_{c}") for c in counts)).select(
+        "label", "_bucket", *((F.sum(f"_{c}").over(before) - F.col(f"_{c}")).alias(f"_{c}_before") for c in counts))
+    inside = Window.partitionBy("label", "_bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = by_score.withColumns({f"_{c}_inside": F.coalesce(F.sum(c).over(inside), F.lit(0)) for c in counts})
+    return ranked.join(offsets, ["label", "_bucket"]).select(
+        *(c for c in by_score.columns if c != "_bucket"),
+        *((F.col(f"_{c}_before") + F.col(f"_{c}_inside")).alias(f"{c}_below") for c in counts))
+
+
+def auc_per_label(by_score: DataFrame) -> DataFrame:
+    """Mann-Whitney AUC per label from :func:`count_by_score`; ties count half."""
+    ranked = with_running_totals(by_score, ["neg"])
     return ranked.groupBy("label").agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_num"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n")
@@ -122,6 +127,23 @@ def auc_per_label(by_score: DataFrame, buckets_per_unit: int = 32) -> DataFrame:
                              F.col("_num") / (F.col("_p") * F.col("_n"))).alias("auc"))
 
 
+def best_thresholds(by_score: DataFrame, default: float = 0.5) -> DataFrame:
+    """The occurring score with the best F per label from :func:`count_by_score`, ties to the higher score.
+
+    Scores from the threshold on predict the label.  Labels that no row holds are left out.
+    """
+    seen = by_score.filter(F.col("pos") + F.col("neg") > 0)
+    totals = seen.groupBy("label").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n")).filter("_p > 0")
+    sweep = with_running_totals(seen, ["pos", "neg"]).join(totals, "label").withColumns({
+        "tp": F.col("_p") - F.col("pos_below"), "fp": F.col("_n") - F.col("neg_below"), "fn": F.col("pos_below")})
+    f = lambda tp, fp, fn: 2 * tp / (2 * tp + fp + fn)
+    best = sweep.groupBy("label").agg(F.max(F.struct(
+        f(F.col("tp"), F.col("fp"), F.col("fn")).alias("f"), "score", "tp", "fp", "fn")).alias("b"))
+    usual = per_label_counts(seen, default).select("label", f(F.col("tp"), F.col("fp"), F.col("fn")).alias("default_f"))
+    return best.join(usual, "label").select("label", F.col("b.score").alias("threshold"), F.col("b.f").alias("best_f"),
+                                            "b.tp", "b.fp", "b.fn", "default_f")
+
+
 def release_decision(cats_f: Column, ents_f: Column, readable: Column, threshold: float = 0.8) -> Column:
     """True when readable, at least one metric is present and every present one exceeds the threshold."""
     present = cats_f.isNotNull() | ents_f.isNotNull()

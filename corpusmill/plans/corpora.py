@@ -13,6 +13,7 @@ from corpusmill.operators.corpus import (
     encode_categories,
     lowered_tokens,
     match_own_phrases,
+    resolve_overlaps,
     token_offsets,
     token_table,
     with_span_text,
@@ -21,7 +22,7 @@ from corpusmill.operators.phrases import tag_phrases
 from corpusmill.operators.split import iterative_split, stratified_split
 from corpusmill.plans.labelling import has_text, labelled_rows
 from corpusmill.session import spread, work_dir
-from corpusmill.sources.files import write_parquet
+from corpusmill.sources.files import read_jsonl, write_jsonl, write_parquet
 from corpusmill.sources.tables import read_table
 
 ENTITY_TYPES = {"allergen": "ALLERGEN", "ingredient": "INGREDIENT"}
@@ -58,6 +59,35 @@ def corpus_build(spark: SparkSession, data_dir: str, dev_ratio: float = 0.3, see
     return stored.select("pvid", "text", "labels", "cats", "stratum", "split")
 
 
+CORPUS_SCHEMA = "pvid string, text string, labels array<string>, cats map<string,double>, stratum string"
+
+
+def corpus_leakage_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Texts of the written classification corpus with their rows in train and dev.
+
+    Both splits are written as JSON lines and read back; a line that cannot be read stops the audit.
+    The share of dev rows whose text is also in train goes to a report.
+    """
+    out_dir = out_dir or work_dir(spark, "corpus_leakage_audit")
+    corpus = corpus_build(spark, data_dir, out_dir=out_dir)
+    write_jsonl(corpus, f"{out_dir}/json", partition_by=["split"])
+    counts = write_parquet(leaked_texts(spark, f"{out_dir}/json"), f"{out_dir}/texts")
+    dev_rows = F.sum("dev_rows")
+    counts.agg(F.try_divide(F.sum(F.when(F.col("leaked"), F.col("dev_rows")).otherwise(0)), dev_rows).alias("leaked_share"),
+               dev_rows.alias("dev_rows")).write.mode("overwrite").json(f"{out_dir}/report")
+    return counts
+
+
+def leaked_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows per text in each split of a corpus stored as JSON lines below ``path``."""
+    rows = read_jsonl(spark, path, f"{CORPUS_SCHEMA}, split string", damaged_col="_damaged")
+    intact = F.when(F.col("_damaged").isNotNull(), F.raise_error(F.concat(F.lit("unreadable corpus line: "), "_damaged"))).otherwise(F.col("text"))
+    counts = rows.groupBy(intact.alias("text")).agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "dev").alias("dev_rows"))
+    return counts.select("text", "train_rows", "dev_rows", (F.col("train_rows") + F.col("dev_rows")).alias("total_rows"),
+                         ((F.col("train_rows") > 0) & (F.col("dev_rows") > 0)).alias("leaked"))
+
+
 def entity_phrases(col: str, label: str):
     """Distinct phrases of one ground-truth list column as ``struct(label, phrase)``; sentinels removed."""
     cleaned = F.array_distinct(F.filter(F.coalesce(F.col(col), F.array().cast("array<string>")),
@@ -90,6 +120,34 @@ def entity_corpus_build(spark: SparkSession, data_dir: str, dev_ratio: float = 0
     return stored.select("pvid", "text", "ents", "stratum", "split")
 
 
+def span_corpus_build(spark: SparkSession, data_dir: str, span_cats: tuple[str, ...] = ("ingredient",), dev_ratio: float = 0.3,
+                      seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Build and write the entity corpus with the types of ``span_cats`` as span categories in ``sc``."""
+    out_dir = out_dir or work_dir(spark, "span_corpus_build")
+    moved = lambda s: F.coalesce(F.lower(s["label"]).isin([c.lower() for c in span_cats]), F.lit(False))
+    corpus = build_entity_corpus(spark, data_dir, dev_ratio, seed).select(
+        "pvid", "text", F.filter("ents", lambda s: ~moved(s)).alias("ents"), F.filter("ents", moved).alias("sc"), "split")
+    return write_parquet(corpus, f"{out_dir}/corpus", partition_by=["split"]).select("pvid", "text", "ents", "sc", "split")
+
+
+def annotation_corpus_build(spark: SparkSession, data_dir: str, dev_ratio: float = 0.3, seed: int = 42,
+                            out_dir: str | None = None) -> DataFrame:
+    """Build and write an entity corpus from accepted annotations, one document per text.
+
+    The spans of all annotators are put together; overlaps resolve as in dictionary tagging.
+    """
+    out_dir = out_dir or work_dir(spark, "annotation_corpus_build")
+    rows = read_table(spark, data_dir, "text_annotations").filter((F.col("answer") == "accept") & F.col("text").isNotNull())
+    fits = lambda s: F.coalesce((s["start"] >= 0) & (s["start"] < s["end"]) & (s["end"] <= F.length("text")) & s["label"].isNotNull(), F.lit(False))
+    spans = F.transform(F.filter("spans", fits), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.upper(s["label"]).alias("label")))
+    # Sets of spans and annotators stay small however often a text was annotated.
+    texts = rows.select("text", F.col("_session_id").alias("annotator"), F.explode_outer(spans).alias("span")).groupBy("text").agg(
+        F.collect_set("span").alias("spans"), F.count_distinct("annotator").alias("annotators"))
+    split = stratified_split(texts.withColumn("_all", F.lit(0)), "_all", dev_ratio, seed, key_cols=["text"])
+    corpus = split.select("text", with_span_text(resolve_overlaps(F.col("spans")), F.col("text")).alias("ents"), "annotators", "split")
+    return write_parquet(corpus, f"{out_dir}/corpus", partition_by=["split"]).select("text", "ents", "annotators", "split")
+
+
 def multilabel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows with text; rows without labels stay, unlabelled."""
     return labelled_rows(spark, data_dir).filter(has_text()).select("pvid", "text", "labels")

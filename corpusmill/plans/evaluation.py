@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpusmill.operators import evaluate as E
 from corpusmill.operators.scoring import decode_categories as decode_expr
 from corpusmill.operators.scoring import map_entities as map_entities_expr
-from corpusmill.operators.scoring import span_texts, top_entry_smallest_key
+from corpusmill.operators.scoring import span_texts, top_entry_first_in_order, top_entry_smallest_key
 from corpusmill.plans.corpora import ENTITY_TYPES, build_entity_corpus, category_rows
 from corpusmill.plans.labelling import labelled_rows
 from corpusmill.sources.tables import read_table
@@ -137,6 +137,20 @@ def category_prf_of(rows: DataFrame, labels_col: str, cats_col: str, threshold:
     return per_label.unionByName(micro).unionByName(macro)
 
 
+def label_thresholds(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """The score cut-off with the best F-score for each label, beside the F-score at 0.5."""
+    return E.best_thresholds(E.count_by_score(scored_category_rows(spark, data_dir, run_id), "labels", "cats"))
+
+
+def label_confusion(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """How often the model's top label is which, for each first true label; null scores never win."""
+    rows = scored_category_rows(spark, data_dir, run_id)
+    top = top_entry_first_in_order(F.map_filter("cats", lambda label, score: score.isNotNull()))
+    counts = rows.select(F.col("labels")[0].alias("actual"), top["key"].alias("predicted")).groupBy("actual", "predicted").agg(
+        F.count(F.lit(1)).alias("rows"))
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("actual")))
+
+
 def entity_prf(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """P/R/F of predicted entity spans against the entity corpus spans, per label and overall."""
     gold = build_entity_corpus(spark, data_dir).select("pvid", "ents")

@@ -105,3 +105,21 @@ def lowercase_augment(spark: SparkSession, data_dir: str, share: float = 0.3, se
     chosen = seeded_fraction(seed, "pvid", "text", "label") < F.lit(share)
     return rows.select("pvid", "text", F.when(chosen, F.lower("text")).otherwise(F.col("text")).alias("text_out"),
                        chosen.alias("augmented"))
+
+
+def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that share each pair of labels, and the texts of either label.
+
+    A text has every label that any of its rows lists.  Pairs are formed once per distinct
+    set of labels and weighted by its texts, of which most sets have many.
+    """
+    rows = labelled_rows(spark, data_dir).filter(has_text() & (F.size("labels") > 0))
+    sets = (rows.select("text", F.explode("labels").alias("label")).groupBy("text").agg(F.collect_set("label").alias("labels"))
+            .groupBy(F.array_sort("labels").alias("labels")).agg(F.count(F.lit(1)).alias("texts")))
+    sets = write_parquet(sets, work_dir(spark, "label_cooccurrence"))
+    singles = sets.select("texts", F.explode("labels").alias("label")).groupBy("label").agg(F.sum("texts").alias("n"))
+    pairs = (sets.select("texts", "labels", F.explode("labels").alias("label_a"))
+             .select("texts", "label_a", F.explode(F.filter("labels", lambda b: b > F.col("label_a"))).alias("label_b"))
+             .groupBy("label_a", "label_b").agg(F.sum("texts").alias("texts")))
+    of = lambda side: singles.select(F.col("label").alias(f"label_{side}"), F.col("n").alias(f"texts_{side}"))
+    return pairs.join(of("a"), "label_a").join(of("b"), "label_b").select("label_a", "label_b", "texts", "texts_a", "texts_b")

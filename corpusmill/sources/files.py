@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_jsonl(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
-    """Read every JSON-lines shard matching ``pattern`` with a declared schema."""
-    return (spark.read.schema(schema).option("mode", "PERMISSIVE")
-            .option("timestampFormat", JSON_TIMESTAMP).json(pattern))
+def read_jsonl(spark: SparkSession, pattern: str, schema: str, damaged_col: str | None = None) -> DataFrame:
+    """Read every JSON-lines shard matching ``pattern`` with a declared schema.
 
-
-def read_json_documents(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
-    """Read multi-line JSON documents (one document or array per file)."""
-    return spark.read.schema(schema).option("multiLine", "true").json(pattern)
+    Lines that do not fit it are kept as they stand in ``damaged_col`` if that is given.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE").option("timestampFormat", JSON_TIMESTAMP)
+    if damaged_col:
+        schema = f"{schema}, {damaged_col} string"
+        reader = reader.option("columnNameOfCorruptRecord", damaged_col)
+    return reader.schema(schema).json(pattern)
 
 
 def read_category_list(spark: SparkSession, path: str) -> DataFrame:
@@ -33,11 +34,15 @@ def read_category_list(spark: SparkSession, path: str) -> DataFrame:
             .distinct())
 
 
+# Every value is quoted and quotes are doubled, so that nothing in a value can end it; blanks are not trimmed.
+CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "true", "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+
+
 def read_raw_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read quoted CSV exports whose fields may hold quotes and line breaks."""
-    return (spark.read.schema(schema)
-            .option("header", "true").option("multiLine", "true")
-            .option("escape", '"').csv(path))
+    """Read CSV exports below ``path`` whose fields may hold quotes and line breaks; a file that does not fit fails."""
+    return spark.read.schema(schema).options(**CSV_FORMAT).option("multiLine", "true").option("mode", "FAILFAST").option(
+        "recursiveFileLookup", "true").csv(path)
 
 
 def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -48,19 +53,16 @@ def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.json(path)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write CSV with a header; array and map columns are stored as JSON text."""
-    cols = []
-    for field in df.schema.fields:
-        name = field.dataType.typeName()
-        if name in ("array", "map", "struct"):
-            cols.append(F.to_json(F.col(field.name)).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    writer = df.select(*cols).write.mode("overwrite").option("header", "true").option("escape", '"')
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+def write_csv(df: DataFrame, path: str, folder_per: str | None = None, rows_per_file: int = 1_000_000) -> None:
+    """Write CSV that :func:`read_raw_csv` reads back unchanged, but for empty strings, which become null.
+
+    Values may hold line breaks, so a file can only be read by one task; ``rows_per_file`` bounds it.
+    With ``folder_per``, each value of that column gets a folder; the column stays in the files.
+    """
+    writer = df.write
+    if folder_per:
+        writer = df.withColumn("_folder", F.col(folder_per)).write.partitionBy("_folder")
+    writer.mode("overwrite").options(**CSV_FORMAT).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

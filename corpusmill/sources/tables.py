@@ -36,6 +36,8 @@ SCHEMAS = {
     "score_requests": "request_id bigint, received_at timestamp, body string",
     "run_metrics": "run_id bigint, model_name string, finished_at timestamp, metrics string",
     "model_scores": f"pvid string, run_id bigint, cats map<string,double>, ents array<{SPAN}>",
+    "language_samples": "language string, text string",
+    "market_deliveries": "row_id bigint, delivery_id bigint, delivered_at timestamp, market string, text string",
 }
 
 CLAIM_COLUMNS = ["claim_vegan", "claim_organic", "claim_gluten_free", "claim_lactose_free", "claim_fairtrade"]

@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["markets", "product_texts", "labelled_texts", "entity_truth", "image_annotations", "coco_exports",
-          "text_annotations", "phrase_patterns", "score_requests", "run_metrics", "model_scores"]
+          "text_annotations", "phrase_patterns", "score_requests", "run_metrics", "model_scores",
+          "language_samples", "market_deliveries"]
 SQL_DIR = Path(__file__).resolve().parent.parent / "corpusmill" / "plans" / "sql"
 
 
