@@ -78,16 +78,22 @@ class MulticlassModel:
     def load(cls, path: str) -> MulticlassModel:
         return cls(PipelineModel.load(path))
 
-    def predict(self, df: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``predicted`` (a vocabulary label) and ``score`` (its probability)."""
+    def _probabilities(self, df: DataFrame, text_col: str) -> DataFrame:
         scorer = PipelineModel(stages=self.model.stages[:2] + self.model.stages[3:])
         feats = scorer.transform(df.withColumn(MODEL_TEXT, F.col(text_col)))
+        return feats.withColumn("_probs", vector_to_array("_prob")).drop(MODEL_TEXT, "_tokens", "_features", "_raw", "_prob")
+
+    def predict(self, df: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add ``predicted`` (a vocabulary label) and ``score`` (its probability)."""
+        labels = F.array(*[F.lit(v) for v in self.labels])
+        out = self._probabilities(df, text_col)
+        return out.withColumn("predicted", F.get(labels, F.col("_pred").cast("int"))) \
+            .withColumn("score", F.array_max("_probs")).drop("_pred", "_probs")
+
+    def score(self, df: DataFrame, text_col: str = "text", out_col: str = "cats") -> DataFrame:
+        """Add ``out_col``: a map from every label to its probability."""
         labels = F.array(*[F.lit(v) for v in self.labels])
-        probs = vector_to_array(F.col("_prob"))
-        out = feats.withColumn("_probs", probs)
-        out = out.withColumn("predicted", F.get(labels, F.col("_pred").cast("int"))) \
-            .withColumn("score", F.array_max("_probs"))
-        return out.drop(MODEL_TEXT, "_tokens", "_features", "_raw", "_prob", "_pred", "_probs")
+        return self._probabilities(df, text_col).withColumn(out_col, F.map_from_arrays(labels, "_probs")).drop("_pred", "_probs")
 
 
 class MultilabelModel:

@@ -22,9 +22,9 @@ def run_scores(spark: SparkSession, data_dir: str, run_id: int | None = None) ->
     return scores.filter(F.col("run_id") == F.lit(run_id))
 
 
-def first_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pvid, the listing market of its product text row with the lowest record_id."""
-    pt = read_table(spark, data_dir, "product_texts").select("pvid", "record_id", "market")
+def first_market(spark: SparkSession, data_dir: str, pvids: DataFrame) -> DataFrame:
+    """For each of ``pvids``, the listing market of its product text row with the lowest record_id."""
+    pt = read_table(spark, data_dir, "product_texts").select("pvid", "record_id", "market").join(pvids, "pvid", "left_semi")
     return pt.groupBy("pvid").agg(F.min(F.struct("record_id", "market")).alias("_m")) \
         .select("pvid", F.col("_m.market").alias("market"))
 
@@ -39,7 +39,8 @@ def dev_evaluation(spark: SparkSession, data_dir: str, run_id: int | None = None
     """Per-row label recall of labels predicted above the floor, with the source market."""
     rows = scored_category_rows(spark, data_dir, run_id)
     rows = rows.withColumn("predicted", E.labels_above_floor(F.col("cats")))
-    rows = rows.join(first_market(spark, data_dir), "pvid", "left")
+    scored = run_scores(spark, data_dir, run_id).filter(F.col("cats").isNotNull()).select("pvid")
+    rows = rows.join(first_market(spark, data_dir, scored), "pvid", "left")
     return rows.select("pvid", "text", "market", "labels", "predicted",
                        E.label_recall(F.col("labels"), F.col("predicted")).alias("accuracy"))
 

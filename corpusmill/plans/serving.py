@@ -54,6 +54,18 @@ def request_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.select(*VALIDATED_COLUMNS)
 
 
+def sanitized_texts(valid: DataFrame, translator: Translator, cache_path: str | None = None) -> DataFrame:
+    """One row per text of each valid request, translated if it is not English (each distinct text once) and sanitised."""
+    texts = valid.select("request_id", "language", F.posexplode("texts").alias("position", "original"))
+    texts = texts.withColumn("position", F.col("position").cast("int"))
+    english = F.col("language") == "en"
+    foreign = translate_batched(texts.filter(~english), "original", "language", translator,
+                                out_col="translation", cache_path=cache_path)
+    local = texts.filter(english).withColumn("translation", F.col("original")) \
+        .withColumn("translation_error", F.lit(None).cast("string"))
+    return local.unionByName(foreign).withColumn("sanitized", sanitize_text("translation"))
+
+
 def answer_requests(valid: DataFrame, scorer: Scorer, cache_path: str | None = None) -> DataFrame:
     """One row per text of each valid request, in request order, with predictions.
 
@@ -64,15 +76,7 @@ def answer_requests(valid: DataFrame, scorer: Scorer, cache_path: str | None = N
     """
     if not scorer.metadata_ok():
         valid = valid.limit(0)
-    texts = valid.select("request_id", "language", F.posexplode("texts").alias("position", "original"))
-    texts = texts.withColumn("position", F.col("position").cast("int"))
-    english = F.col("language") == "en"
-    foreign = translate_batched(texts.filter(~english), "original", "language", scorer.translator,
-                                out_col="translation", cache_path=cache_path)
-    local = texts.filter(english).withColumn("translation", F.col("original")) \
-        .withColumn("translation_error", F.lit(None).cast("string"))
-    both = tag_phrases(local.unionByName(foreign).withColumn("sanitized", sanitize_text("translation")), "sanitized",
-                       scorer.dictionary, "_spans")
+    both = tag_phrases(sanitized_texts(valid, scorer.translator, cache_path), "sanitized", scorer.dictionary, "_spans")
     # A text whose translation failed has no sanitised text; its predictions are removed below.
     scored = scorer.model.score(both.withColumn("_scored", F.coalesce("sanitized", F.lit(""))), "_scored")
     scored = scored.withColumn("cats", F.when(F.col("sanitized").isNotNull(), F.col("cats")))
