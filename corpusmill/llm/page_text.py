@@ -8,14 +8,15 @@ else than an article (menus, footers, adverts, comments and so on) are left out.
 
 White space inside a block becomes one space, and blocks are joined by an empty line.
 
-Null, empty and broken pages give the text that can be read, or none.  Pages without a host are
-treated as one host.  Repeated rows are read alike.
+Null, empty and broken pages give the text that can be read, or none, and teach nothing.  Pages
+without a host are treated as one host.  Copies of a page are read alike and count once towards a
+template.  Where elements could be matched in several ways with the same score, the earliest is taken.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -49,10 +50,11 @@ ROLES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|
 class Element:
     """A node of the element tree; ``text`` parts and elements are its ``kids`` in order."""
 
-    __slots__ = ("tag", "names", "kids", "weight", "number")
+    __slots__ = ("tag", "names", "kids", "weight", "number", "outline", "height")
 
     def __init__(self, tag: str, names: str = ""):
         self.tag, self.names, self.kids, self.weight, self.number = tag, names, [], 1, 0
+        self.outline, self.height = 0, 1
 
     def elements(self) -> list[Element]:
         return [k for k in self.kids if isinstance(k, Element)]
@@ -104,17 +106,44 @@ def _numbered(root: Element) -> Element:
     for number, e in enumerate(order):
         e.number = number
     for e in reversed(order):
-        e.weight = 1 + sum(k.weight for k in e.elements())
+        kids = e.elements()
+        e.weight = 1 + sum(k.weight for k in kids)
+        e.height = 1 + max((k.height for k in kids), default=0)
+        # Equal for elements whose trees are built alike, whatever their text.
+        e.outline = hash((e.tag, e.names, *(k.outline for k in kids)))
     return root
 
 
+def _ends(a: list[Element], b: list[Element]) -> tuple[int, int]:
+    """How many elements are built alike at the heads of both lists, and then at their tails."""
+    shorter = min(len(a), len(b))
+    head = next((i for i in range(shorter) if a[i].outline != b[i].outline), shorter)
+    tail = next((i for i in range(shorter - head) if a[-1 - i].outline != b[-1 - i].outline), shorter - head)
+    return head, tail
+
+
 def align(page: Element, reference: Element) -> dict[int, int]:
-    """Simple tree matching: numbers of the page's elements with those of the reference that they match."""
+    """Simple tree matching: numbers of the page's elements with those of the reference that they match.
+
+    Heads and tails of two lists that are built alike match as they stand, so that long lists of like
+    items take no longer than their length.  The score of two elements only depends on how they are built.
+    """
     scores: dict[tuple[int, int], int] = {}
 
+    def middle(a: Element, b: Element) -> tuple[list[Element], list[Element], list[tuple[Element, Element]]]:
+        x, y = a.elements(), b.elements()
+        head, tail = _ends(x, y)
+        alike = [*zip(x[:head], y[:head]), *zip(x[len(x) - tail:], y[len(y) - tail:])]
+        return x[head:len(x) - tail], y[head:len(y) - tail], alike
+
     def same(a: Element, b: Element) -> bool:
         return a.tag == b.tag and a.names == b.names
 
+    def score(a: Element, b: Element) -> int:
+        if a.outline == b.outline:
+            return a.weight
+        return 1 if a.weight == 1 or b.weight == 1 else scores[a.outline, b.outline]
+
     def table(a: list[Element], b: list[Element]) -> list[list[int]]:
         best = [[0] * (len(b) + 1)]
         for x in a:
@@ -124,18 +153,31 @@ def align(page: Element, reference: Element) -> dict[int, int]:
             best.append(row)
         return best
 
-    def score(a: Element, b: Element) -> int:
-        if a.weight == 1 or b.weight == 1:
-            return 1
-        if (key := (a.number, b.number)) not in scores:
-            scores[key] = 1 + table(a.elements(), b.elements())[-1][-1]
-        return scores[key]
+    # Pairs are listed from the top and scored from the bottom, which needs no recursion.
+    pairs, listed = [(page, reference)], set()
+    for a, b in pairs:
+        x, y, _ = middle(a, b)
+        kinds = {k.outline: k for k in y if k.weight > 1}
+        for k in {k.outline: k for k in x if k.weight > 1}.values():
+            for other in kinds.values():
+                key = (k.outline, other.outline)
+                if key[0] != key[1] and key not in listed and same(k, other):
+                    listed.add(key)
+                    pairs.append((k, other))
+    for a, b in sorted(pairs, key=lambda p: p[0].height):
+        x, y, alike = middle(a, b)
+        scores[a.outline, b.outline] = 1 + sum(k.weight for k, _ in alike) + table(x, y)[-1][-1]
 
     matched, stack = {}, [(page, reference)]
     while stack:
         a, b = stack.pop()
+        if a.outline == b.outline:
+            # Numbers run through both trees in the same order.
+            matched.update(zip(range(a.number, a.number + a.weight), range(b.number, b.number + b.weight)))
+            continue
         matched[a.number] = b.number
-        x, y = a.elements(), b.elements()
+        x, y, alike = middle(a, b)
+        stack += alike
         best, i, j = table(x, y), len(x), len(y)
         while i and j:
             if best[i][j] == best[i - 1][j]:
@@ -209,9 +251,13 @@ def _placed_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFra
 
 
 def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many pages of a batch hold each text in each place."""
+    """How many pages of a batch hold each text in each place; each of n copies of a page is 1/n of one."""
     for b, pages in _placed_blocks(batches):
-        counts = Counter((host, place) for host, page in zip(b["host"], pages, strict=True) for place, _ in page if place)
+        counts = defaultdict(float)
+        for host, copies, page in zip(b["host"], b["copies"], pages, strict=True):
+            for place, _ in page:
+                if place:
+                    counts[host, place] += 1 / copies
         yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["host", "place", "n"])
 
 
@@ -230,17 +276,22 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
     rows = spread(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
                   .withColumn("host", host))
-    references = stored(rows.groupBy("host").agg(
-        F.min_by("html", F.xxhash64("url", "html")).alias("reference"), F.count("*").alias("pages")), "reference-pages")
-    places = (rows.select("host", "html").join(references, "host").select("host", "html", "reference")
-              .mapInPandas(_places, "host string, place string, n long").groupBy("host", "place").agg(F.sum("n").alias("n"))
-              .filter(F.col("n") >= MIN_PAGES))
+    # Templates are learned from pages that hold anything, each counted once however often it was stored.
+    filled = rows.filter(F.trim("html") != "").withColumn("content", F.xxhash64("html"))
+    contents = stored(filled.groupBy("host", "content").agg(F.count("*").alias("copies")), "page-contents")
+    repeated = contents.filter("copies > 1").withColumnRenamed("host", "_host").withColumnRenamed("content", "_content")
+    references = stored(filled.groupBy("host").agg(F.min_by("html", F.xxhash64("url", "html")).alias("reference")).join(
+        contents.groupBy("host").agg(F.count("*").alias("pages")), "host"), "reference-pages")
+    places = (filled.join(repeated, (F.col("host") == F.col("_host")) & (F.col("content") == F.col("_content")), "left")
+              .select("host", "html", F.coalesce("copies", F.lit(1)).alias("copies")).join(references.drop("pages"), "host")
+              .mapInPandas(_places, "host string, place string, n double").groupBy("host", "place").agg(F.sum("n").alias("n"))
+              .filter(F.col("n") > MIN_PAGES - 0.5))
     # A text on more than half of the pages is fixed, so a template is no longer than two pages.
-    template = (places.join(references.select("host", "pages"), "host").filter(2 * F.col("n") > F.col("pages"))
+    template = (places.join(references.select("host", "pages"), "host").filter(2 * F.col("n") > F.col("pages") + 0.01)
                 .groupBy("host").agg(F.collect_list("place").alias("template")))
     wrappers = stored(references.drop("pages").join(template, "host", "left"), "page-wrappers")
     schema = f"id {pages.schema[id_col].dataType.simpleString()}, url string, text string"
-    return rows.join(wrappers, "host").select("id", "url", "host", "html", "reference", "template").mapInPandas(
+    return rows.join(wrappers, "host", "left").select("id", "url", "host", "html", "reference", "template").mapInPandas(
         _texts, schema).withColumnsRenamed({"id": id_col, "url": url_col})
 
 
