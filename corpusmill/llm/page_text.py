@@ -279,7 +279,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     # Templates are learned from pages that hold anything, each counted once however often it was stored.
     filled = rows.filter(F.trim("html") != "").withColumn("content", F.xxhash64("html"))
     contents = stored(filled.groupBy("host", "content").agg(F.count("*").alias("copies")), "page-contents")
-    repeated = contents.filter("copies > 1").withColumnRenamed("host", "_host").withColumnRenamed("content", "_content")
+    # Stored for its size: only where very many pages are repeated does the join below shuffle any.
+    repeated = stored(contents.filter("copies > 1").withColumnsRenamed({"host": "_host", "content": "_content"}), "repeated-pages")
     references = stored(filled.groupBy("host").agg(F.min_by("html", F.xxhash64("url", "html")).alias("reference")).join(
         contents.groupBy("host").agg(F.count("*").alias("pages")), "host"), "reference-pages")
     places = (filled.join(repeated, (F.col("host") == F.col("_host")) & (F.col("content") == F.col("_content")), "left")
