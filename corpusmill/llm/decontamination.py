@@ -26,6 +26,7 @@ from corpusmill.sources.tables import read_table
 WINDOW = 13
 GRAM = 5
 SPAN = WINDOW - GRAM + 1
+HIT_BUCKETS = 1 << 20
 
 
 def _combined(values: Column, step: int, how) -> Column:
@@ -84,7 +85,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                   .filter("start >= 0"))
     near = (long_hits.unionByName(short_hits).groupBy(*ROW_KEY)
             .agg(F.collect_set(F.struct("start", "length")).alias("_near")))
-    texts = (keyed.join(stored(near, "seed-hits"), ROW_KEY).dropDuplicates(ROW_KEY)
+    near = stored(near, "seed-hits")
+    # Only texts in a bucket with a hit are sent to the join; the number of buckets bounds the broadcast.
+    bucket = F.col("_k1").bitwiseAND(F.lit(HIT_BUCKETS - 1)).alias("_bucket")
+    texts = (keyed.select("*", bucket).join(F.broadcast(near.select(bucket).distinct()), "_bucket", "left_semi")
+             .join(near, ROW_KEY).dropDuplicates(ROW_KEY)
              .select(*ROW_KEY, "_near", plain_words(F.col(text_col)).alias("_w"))
              .select(*ROW_KEY, F.explode(let(F.col("_w"), lambda w: F.transform(
                  "_near", lambda s: F.struct(
