@@ -35,7 +35,7 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 TOP = 2000
 FILTER_BITS = 25
-BLOCK_WORDS = 1 << 22
+BLOCK_WORDS = 1 << 21
 SCALE = 2_000_000
 
 _WORD, _BLANK, _END = 0, 1, 2
