@@ -36,6 +36,7 @@ MIN_COUNT = 30
 TOP = 2000
 FILTER_BITS = 25
 BLOCK_WORDS = 1 << 21
+SLICE_WORDS = 1 << 19
 SCALE = 2_000_000
 
 _WORD, _BLANK, _END = 0, 1, 2
@@ -134,6 +135,12 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(both, np.maximum(mix(mix(left) + right), np.uint64(1)), np.uint64(0))
 
 
+def _slices(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Bounded parts of a relation with their place; each begins with the last element of the one before."""
+    for at in range(0, max(len(keys) - 1, 0), SLICE_WORDS):
+        yield at, keys[at:at + SLICE_WORDS + 1]
+
+
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = column.offsets.to_numpy()
     return column.values.to_numpy()[offsets[0]:offsets[-1]].view(np.uint64), offsets - offsets[0]
@@ -176,7 +183,9 @@ def longer_relation(relation: DataFrame, frequent: Broadcast, length: int) -> Da
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, offsets = _flat(batch["keys"])
-            longer = np.append(_pass(pair_keys(keys[:-1], keys[1:]), frequent.value), np.uint64(0))
+            longer = np.zeros(len(keys), np.uint64)
+            for at, part in _slices(keys):
+                longer[at:at + len(part) - 1] = _pass(pair_keys(part[:-1], part[1:]), frequent.value)
             if longer.any():
                 yield _rows(longer, offsets)
 
@@ -199,11 +208,13 @@ def count_pairs(relation: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            held.append(_flat(batch["keys"])[0])
-            size += len(held[-1])
-            if size > BLOCK_WORDS:
-                yield total(held)
-                held, size = [], 0
+            for _, part in _slices(_flat(batch["keys"])[0]):
+                # The zero keeps parts of one text from meeting a second time.
+                held += [part, np.zeros(1, np.uint64)]
+                size += len(part)
+                if size > BLOCK_WORDS:
+                    yield total(held)
+                    held, size = [], 0
         if size:
             yield total(held)
 

@@ -59,6 +59,7 @@ def test_phrases_match_plain_counts(spark, rows, top):
 def test_blocks_do_not_change_counts(spark, rows, monkeypatch):
     """Small blocks make tasks report a phrase several times."""
     monkeypatch.setattr(collocations, "BLOCK_WORDS", 64)
+    monkeypatch.setattr(collocations, "SLICE_WORDS", 7)
     docs = spark.createDataFrame([(i, t, lang, 1, 2, "other") for i, (t, lang) in enumerate(rows[:330])], SCHEMA)
     assert sorted(map(tuple, collocations.mine_phrases(docs).collect())) == sorted(expected(rows[:330], 30, 2000))
 
