@@ -1,10 +1,11 @@
 """Links texts whose sets of word shingles overlap, with signature trees.
 
-Equal shingle sets are one node.  Which nodes can meet at all is found by their rarest
-shingles: sort every set by one order, and two sets that are similar enough share a shingle among
-the first few of each.  Nodes that share one hang below the smallest of them, their root; every
-similar pair is below one root.  Passages that many texts hold are frequent, come last in that
-order and bring few texts together.
+Equal shingle sets are one node.  Which nodes can meet at all is found by parts of their sets: the
+range of shingle hashes is cut into more parts than two similar sets can have differences, so some
+part is the same in both.  Nodes that share one hang below the smallest of them, their root; every
+similar pair is below one root.  A part holds several shingles, and those of frequent shingles only
+are left out as far as the differences allow, so texts that merely share a phrase or a passage do
+not meet, however many there are.
 
 Each root is compared with one child after the other first.  Children that this leaves in
 different components form a signature tree: its nodes hold the OR of their members' shingle
@@ -24,7 +25,9 @@ linked with nothing.  Equal rows are linked with each other if they have any wor
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,7 @@ BLOCK = 2000
 BLOCK_SHINGLES = 1_000_000
 LEAF = 32
 SLOTS = 1 << 20
+LEVELS = 128
 
 
 def _levels(texts: DataFrame, length: int) -> np.ndarray:
@@ -66,10 +70,36 @@ def _slots(items: np.ndarray) -> np.ndarray:
     return (items % np.uint64(SLOTS)).astype(np.int64)
 
 
+@cache
+def _size_bands(percent: int) -> list[int]:
+    """Smallest sizes of bands of set sizes; similar sets lie in the same or in neighbouring bands."""
+    bounds = [1]
+    while bounds[-1] < 1 << 40:
+        bounds.append(100 * bounds[-1] // percent + 1)
+    return bounds
+
+
 def rarest(items: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """As many of the rarest shingles of a set as it takes to share one with every similar set."""
-    order = np.argsort(levels[_slots(items)], kind="stable")
-    return items[order[:len(items) * (100 - percent) // 100 + 1]]
+    """Names of parts of a sorted set, of which every similar set has at least one too.
+
+    Sets are cut alike if the smaller one is in the same size band, so each is cut for its own band and the one
+    below.  Of the parts that two similar sets have in common, the rarest is never among those left out.
+    """
+    bounds = _size_bands(percent)
+    own = bisect_right(bounds, len(items)) - 1
+    hashes = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(items), dtype=np.uint64)))
+    rarity = np.concatenate((np.zeros(1, np.int64), np.cumsum(LEVELS - levels[_slots(items)].astype(np.int64))))
+    out = []
+    for band in range(max(own - 1, 0), own + 1):
+        smaller = bounds[band + 1] - 1
+        differences = (smaller + 100 * smaller // percent) * (100 - percent) // (100 + percent)
+        spare = (differences + 1) // 2
+        count = differences + 1 + spare
+        starts = np.arange(count, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // count)
+        cuts = np.append(np.searchsorted(items, starts), len(items))
+        names = mix(hashes[cuts[1:]] - hashes[cuts[:-1]] + mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 40)))
+        out.append(names[np.lexsort((names, rarity[cuts[1:]] - rarity[cuts[:-1]]))[spare:]])
+    return np.concatenate(out)
 
 
 def _identity(items: np.ndarray) -> int:
