@@ -296,3 +296,15 @@ def test_translations_are_stored_and_reused(spark, tmp_path):
               .select("lang", "text", "translation").collect()}
     # Stored texts keep their first translation; only the new text reaches the translator.
     assert second == {("cs", "ahoj", "AHOJ"), ("pl", "czesc", "CZESC"), ("pl", "dzien", "new dzien")}
+
+
+def test_exact_pairs_rank_tokens_inside_the_row(spark, capsys):
+    """Only prefixes are shuffled: sets are never taken apart and ranked token by token."""
+    from corpusmill.operators import similarity
+
+    texts = [(i, "x", " ".join(f"w{k}" for k in range(i % 3, i % 3 + 20))) for i in range(12)]
+    rows = similarity.token_rows(spark.createDataFrame(texts, "id long, market string, text string"), "id", "market", "text")
+    edges = similarity.jaccard_node_edges(similarity._nodes(rows, F.array_join("tokens", ","))[1])
+    edges.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert sorted(round(r.jaccard, 3) for r in edges.collect()) == [round(18 / 22, 3), round(19 / 21, 3), round(19 / 21, 3)]
