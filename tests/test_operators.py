@@ -308,3 +308,24 @@ def test_exact_pairs_rank_tokens_inside_the_row(spark, capsys):
     edges.explain()
     assert "Window" not in capsys.readouterr().out
     assert sorted(round(r.jaccard, 3) for r in edges.collect()) == [round(18 / 22, 3), round(19 / 21, 3), round(19 / 21, 3)]
+
+
+def test_exact_pairs_move_candidates_only(spark):
+    """Texts that share a rare word but are not alike are never paired, and every alike pair is found."""
+    from corpusmill.operators import similarity
+
+    rng = random.Random(4)
+    texts = [["rare", *(f"w{rng.randrange(5000)}" for _ in range(rng.randrange(3, 25)))] for _ in range(300)]
+    texts += [[*t[:-1], "other"] for t in texts[:150]]
+    rows = [(i, "m" if i % 7 else None, " ".join(t)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id long, market string, text string")
+    sets = [(i, m, set(t.split(" "))) for i, m, t in rows]
+    for threshold in (0.8, 0.75, 0.625):
+        expected = {(i, j) for i, m, x in sets for j, n, y in sets if i < j and m == n and len(x & y) >= threshold * len(x | y)}
+        found = similarity.jaccard_pairs(df, "id", "market", "text", threshold).collect()
+        assert len(found) == len(expected) and {(r.left_id, r.right_id) for r in found} == expected
+
+    keyed = similarity._with_node(similarity.token_rows(df, "id", "market", "text"), F.array_join("tokens", " "))
+    hashed = keyed.select("node", F.transform("tokens", lambda t: F.xxhash64("gk", t)).alias("hashes"))
+    keys = hashed.mapInArrow(similarity._part_keys(similarity._token_levels(hashed), 80), "key long, node long, len int, sketch long")
+    assert keys.groupBy("key").agg(F.count_distinct("node").alias("n")).agg(F.max("n")).first()[0] < 10
