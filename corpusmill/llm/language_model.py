@@ -9,8 +9,8 @@ Words and pairs of neighbouring words are counted over all training texts, whate
 The probabilities of a state add up to 1 at most.
 
 The model is never gathered.  Texts are stored in blocks.  Each block sends the hashes of its words
-and pairs with their counts to buckets by hash, where they are added up, and gets back the totals of
-those that other blocks have too.
+and pairs with their counts to buckets by hash, where they are added up, and gets back the totals in
+the order of its hashes, which it works out again.
 
 Texts are lower-cased in ASCII; words are split at ASCII white space and each text ends with an
 end token.  Null and empty texts hold that token alone.  Equal rows are scored each, and all
@@ -84,6 +84,17 @@ def _unpacked(data: bytes) -> np.ndarray:
                      dtype=np.uint64)
 
 
+def _narrowed(numbers: np.ndarray) -> bytes:
+    """Counts in as few bytes as the largest needs, with equal bytes of all next to each other."""
+    width = np.min_scalar_type(numbers.max())
+    return numbers.astype(width).view(np.uint8).reshape(-1, width.itemsize).T.tobytes()
+
+
+def _widened(data: bytes, size: int) -> np.ndarray:
+    columns = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(-1, size).T)
+    return columns.view(f"u{columns.shape[1]}").ravel().astype(np.int64)
+
+
 def _count(buckets: int):
     """Keys and counts of every block, cut into ranges of keys."""
     edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
@@ -93,7 +104,7 @@ def _count(buckets: int):
             for block, rows in _by_block(b):
                 _, keys, counts, *_ = _counted(rows)
                 cuts = [0, *np.searchsorted(keys, edges), len(keys)]
-                out = [(k, block, _packed(keys[lo:hi]), counts[lo:hi].tobytes())
+                out = [(k, block, _packed(keys[lo:hi]), _narrowed(counts[lo:hi]))
                        for k, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if hi > lo]
                 yield pa.RecordBatch.from_pydict(dict(zip(("bucket", "block", "keys", "counts"), zip(*out, strict=True),
                                                           strict=True)))
@@ -101,29 +112,27 @@ def _count(buckets: int):
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
-    """For each block the totals of the keys that it shares; the first row has the numbers of training words."""
+    """For each block the totals of its keys, in their order; the first row has the numbers of training words."""
     parts = [_unpacked(k) for k in bucket["keys"].to_pylist()]
-    keys, at, blocks = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-    totals = np.bincount(at, np.frombuffer(b"".join(bucket["counts"].to_pylist()), np.int64), len(keys)).astype(np.int64)
+    sizes = [len(p) for p in parts]
+    counts = np.concatenate([_widened(c, n) for c, n in zip(bucket["counts"].to_pylist(), sizes, strict=True)])
+    keys, at = np.unique(np.concatenate(parts), return_inverse=True)
+    totals = np.bincount(at, counts, len(keys)).astype(np.int64)
     words = totals[keys & ONE == 0]
-    out_keys, out_totals = [], []
-    for places in np.split(at, np.cumsum([len(p) for p in parts])[:-1]):
-        shared = places[blocks[places] > 1]
-        out_keys.append(_packed(keys[shared]))
-        out_totals.append(totals[shared].tobytes())
     rest = [0] * (len(parts) - 1)
-    return pa.table({"block": bucket["block"], "keys": pa.array(out_keys, pa.binary()),
-                     "totals": pa.array(out_totals, pa.binary()), "tokens": [int(words.sum()), *rest],
-                     "words": [int((words > 0).sum()), *rest]})
+    return pa.table({"bucket": bucket["bucket"], "block": bucket["block"], "size": pa.array(sizes, pa.int64()),
+                     "totals": pa.array([_narrowed(totals[p]) for p in np.split(at, np.cumsum(sizes)[:-1])], pa.binary()),
+                     "tokens": [int(words.sum()), *rest], "words": [int((words > 0).sum()), *rest]})
 
 
 def _score(n: int, v: int):
-    """Scores one block with its own counts and the totals of what it shares with others."""
+    """Scores one block with the totals of its keys."""
     def run(rows: pa.Table, model: pa.Table) -> pa.Table:
         batch = pa.RecordBatch.from_arrays([rows[c].combine_chunks() for c in rows.column_names], rows.column_names)
-        sizes, keys, totals, at, last = _counted(batch)
-        for shared, total in zip(model["keys"].to_pylist(), model["totals"].to_pylist(), strict=True):
-            totals[np.searchsorted(keys, _unpacked(shared))] = np.frombuffer(total, np.int64)
+        sizes, _, _, at, last = _counted(batch)
+        # Buckets are ranges of keys, so in their order the totals stand as the keys do.
+        model = model.sort_by("bucket")
+        totals = np.concatenate([_widened(t, n) for t, n in zip(model["totals"].to_pylist(), model["size"].to_pylist(), strict=True)])
         first = np.cumsum(sizes) - sizes
         count, seen = np.split(totals[at].astype(float), [int(sizes.sum())])
         base = np.log10((count + BASE_WEIGHT) / (n + BASE_WEIGHT * (v + 1)))
@@ -153,10 +162,10 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     buckets = max(MIN_BUCKETS, texts.select("block").distinct().count() // BLOCKS_PER_BUCKET)
     counts = texts.mapInArrow(_count(buckets), "bucket long, block long, keys binary, counts binary")
     model = stored(counts.groupBy("bucket").applyInArrow(
-        _add_up, "block long, keys binary, totals binary, tokens long, words long"), "word-and-pair-totals")
+        _add_up, "bucket long, block long, size long, totals binary, tokens long, words long"), "word-and-pair-totals")
     n, v = model.agg(F.sum("tokens"), F.sum("words")).first()
     score = _score(n or 1, v or 0)
-    return texts.groupBy("block").cogroup(model.select("block", "keys", "totals").groupBy("block")).applyInArrow(
+    return texts.groupBy("block").cogroup(model.select("bucket", "block", "size", "totals").groupBy("block")).applyInArrow(
         score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
 
