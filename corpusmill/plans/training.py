@@ -16,7 +16,7 @@ from corpusmill.operators.phrases import entities_with_positions, tag_phrases
 from corpusmill.operators.scoring import decode_categories
 from corpusmill.plans.corpora import build_category_corpus, build_entity_corpus, category_rows, label_vocabulary
 from corpusmill.plans.evaluation import category_prf_of, entity_prf_of
-from corpusmill.plans.features import cleaned_product_texts
+from corpusmill.plans.features import cleaned_texts_by_id
 from corpusmill.session import work_dir
 from corpusmill.sources.files import write_parquet
 from corpusmill.sources.tables import read_table
@@ -72,7 +72,7 @@ def score_texts(spark: SparkSession, data_dir: str, model_path: str | None = Non
         fit_multilabel(spark, data_dir, out_dir)
         model_path = f"{out_dir}/model"
     model = MultilabelModel.load(model_path)
-    cleaned = cleaned_product_texts(spark, data_dir).select("record_id", "text")
+    cleaned = cleaned_texts_by_id(spark, data_dir)
     scored = model.score(cleaned)
     multiclass, multilabel = decode_categories(F.col("cats"))
     out = scored.select("record_id", "cats", multiclass.alias("multiclass"), multilabel.alias("multilabel"))
@@ -89,7 +89,7 @@ def score_entities(spark: SparkSession, data_dir: str, targets: tuple[str, ...]
     if dictionary_path is None:
         train_entity_tagger(spark, data_dir, out_dir=out_dir)
         dictionary_path = f"{out_dir}/dictionary"
-    tagged = tag_phrases(cleaned_product_texts(spark, data_dir).select("record_id", "text"), "text",
+    tagged = tag_phrases(cleaned_texts_by_id(spark, data_dir), "text",
                          spark.read.parquet(dictionary_path))
     scored = tagged.select("record_id", entities_with_positions(F.col("spans"), F.col("text"), list(targets)).alias("entities"))
     return write_parquet(scored, f"{out_dir}/entities")

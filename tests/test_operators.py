@@ -13,7 +13,7 @@ from corpusmill.functions.labels import parse_label_list
 from corpusmill.functions.text import coerce_code, normalise_decimals
 from corpusmill.functions.unicode import repair_text, repair_unicode
 from corpusmill.operators import labels as L
-from corpusmill.operators.clean import recode_market, sanitize_text
+from corpusmill.operators.clean import clean_texts, recode_market, sanitize_text
 from corpusmill.operators.corpus import (
     lowered_tokens,
     match_own_phrases,
@@ -27,6 +27,7 @@ from corpusmill.operators.scoring import decode_categories, validate_requests
 from corpusmill.operators.similarity import near_dedup
 from corpusmill.operators.split import iterative_allocation, iterative_split, largest_remainder_quotas, stratified_split
 from corpusmill.plans import corpora, dedup, labelling
+from corpusmill.session import spread_rows
 
 
 def one_col(spark, values, ddl="v string"):
@@ -329,3 +330,24 @@ def test_exact_pairs_move_candidates_only(spark):
     hashed = keyed.select("node", F.transform("tokens", lambda t: F.xxhash64("gk", t)).alias("hashes"))
     keys = hashed.mapInArrow(similarity._part_keys(similarity._token_levels(hashed), 80), "key long, node long, len int, sketch long")
     assert keys.groupBy("key").agg(F.count_distinct("node").alias("n")).agg(F.max("n")).first()[0] < 10
+
+
+def test_cleaning_sanitises_each_text_once(spark):
+    """A filter on the sanitised text would repeat its regular expressions for every condition."""
+    df = spark.createDataFrame([(1, "a  b"), (2, " abcd "), (3, "abcd"), (4, "a\tbc"), (5, None)], "record_id long, text string")
+    cleaned = clean_texts(df, code_col=None)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(r"(?U)[\s\x{1c}-\x{1f}]+") == 1
+    assert sorted(map(tuple, cleaned.collect())) == [(2, "abcd"), (4, "a bc")]
+
+
+def test_a_large_row_group_is_spread(spark, tmp_path):
+    """Its file is scanned in many partitions, but all rows are in one of them."""
+    spark.range(0, 600_000, 1, 1).write.parquet(f"{tmp_path}/table")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        rows = spread_rows(spark.read.parquet(f"{tmp_path}/table"))
+        assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
