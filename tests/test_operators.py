@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from corpusmill.functions.text import coerce_code, normalise_decimals
 from corpusmill.functions.unicode import repair_text, repair_unicode
 from corpusmill.operators import labels as L
 from corpusmill.operators.clean import clean_texts, recode_market, sanitize_text
+from corpusmill.operators.corpus import _offsets_batch as tokens_of_batch
 from corpusmill.operators.corpus import (
     lowered_tokens,
     match_own_phrases,
@@ -351,3 +354,13 @@ def test_a_large_row_group_is_spread(spark, tmp_path):
         assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_token_offsets_hold_few_texts_as_python_objects():
+    texts = pa.array(["one two, three. four five six seven eight nine ten"] * 5_000 + [None])
+    tracemalloc.start()
+    found = tokens_of_batch.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0].as_py() == offsets_of(texts[0].as_py()) and found[5_000].as_py() is None and len(found) == 5_001
+    assert peak < 5_000_000
